@@ -18,7 +18,11 @@ from tarmac.operators import quality as qc
 from tarmac.operators import staging as st
 from tarmac.operators.sequence import number_rows
 from tarmac.plans import dashboard as db
-from tarmac.schemas import AIRPORT_KEYS, CAUSES
+from tarmac.plans import refresh as rf
+from tarmac.plans.warehouse import Warehouse
+from tarmac.schemas import AIRPORT_KEYS, CAUSES, MIN_RECORDS_PER_FILE, REQUIRED_COLUMNS
+from tarmac.session import new_run_dir
+from tarmac.sources import archives as ar
 from tarmac.sources.tables import read_airports, read_carriers, read_raw, read_table
 
 
@@ -458,3 +462,165 @@ def check_input_present(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested load periods without a delivered file."""
     archives = read_table(spark, tables_dir, "month_archives").select("path", "length")
     return pr.check_input_present(read_table(spark, tables_dir, "dag_runs"), archives)
+
+
+# ---------------------------------------------------------------------------
+# Delivered archives
+# ---------------------------------------------------------------------------
+
+def _archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "month_archives")
+
+
+def _scratch(spark: SparkSession, label: str, tables_dir: str | None = None) -> Warehouse:
+    """A fresh warehouse under the shared folder; with ``tables_dir``, its raw
+    table starts as that folder's raw flights table."""
+    wh = Warehouse(spark, new_run_dir(spark, label))
+    if tables_dir is not None:
+        wh.create_raw(read_raw(spark, tables_dir))
+    return wh
+
+
+def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each archive with the CSV member the loader reads, or why there is none."""
+    wh = _scratch(spark, "zip-scan")
+    archives = _archives(spark, tables_dir)
+    report = wh.materialize(ar.file_report(archives, ar.unpack_archives(archives)), "file-report")
+    return report.select("path", F.col("zip_status").alias("status"), "csv_member", "csv_bytes")
+
+
+def csv_tolerant_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed raw records of every usable archive (path plus the 28 raw columns)."""
+    d = rf.unpack_delivery(_scratch(spark, "csv-scan"), _archives(spark, tables_dir))
+    return d.usable_records().select("path", *REQUIRED_COLUMNS)
+
+
+def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per archive with a CSV member: required columns its header lacks."""
+    d = rf.unpack_delivery(_scratch(spark, "columns-check"), _archives(spark, tables_dir))
+    return d.report.where((F.col("zip_status") == "ok") & (F.size("missing") > 0)).select("path", "missing")
+
+
+def check_min_rows(spark: SparkSession, tables_dir: str, minimum: int = MIN_RECORDS_PER_FILE) -> DataFrame:
+    """Per archive: data records of its CSV member and whether they reach the minimum."""
+    d = rf.unpack_delivery(_scratch(spark, "rows-check"), _archives(spark, tables_dir), minimum)
+    records = F.coalesce(F.col("records"), F.lit(0)).cast("long")
+    return d.report.select("path", records.alias("records"), (records >= F.lit(minimum)).alias("passed"))
+
+
+# ---------------------------------------------------------------------------
+# Jobs that write: each runs in a fresh warehouse under the shared folder
+# ---------------------------------------------------------------------------
+
+def landing_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate every delivered archive, load the good ones, report each file's fate."""
+    wh = _scratch(spark, "landing", tables_dir)
+    return rf.landing_ingest(wh, _archives(spark, tables_dir))
+
+
+def raw_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append every usable archive to raw flights; rows loaded per archive."""
+    wh = _scratch(spark, "append", tables_dir)
+    return rf.raw_append(wh, _archives(spark, tables_dir))
+
+
+def lake_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land each period's newest usable delivery under its zero-padded lake folder."""
+    return rf.lake_partitioned_write(_scratch(spark, "lake"), _archives(spark, tables_dir))
+
+
+def raw_month_replace(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Replace one period's raw rows from a corrected archive; the raw table after.
+
+    Without an explicit archive, the newest usable delivery is the corrected file.
+    """
+    wh = _scratch(spark, "replace", tables_dir)
+    archives = _archives(spark, tables_dir)
+    if path is None:
+        d = rf.unpack_delivery(wh, archives)
+        newest = (d.report.where(F.col("usable") & F.col("year").isNotNull())
+                  .orderBy(F.col("modification_time").desc(), F.col("path").desc()).select("path").first())
+        if newest is None:
+            raise rf.ValidationError("no usable archive to replace a period from")
+        path = newest["path"]
+    return rf.raw_month_replace(wh, archives, path)
+
+
+def rebuild_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild and replace the three marts from the whole raw table."""
+    wh = _scratch(spark, "rebuild", tables_dir)
+    return rf.rebuild_marts(wh, read_carriers(spark, tables_dir), read_airports(spark, tables_dir))
+
+
+def seed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the carrier and airport dimension tables."""
+    return rf.seed_load(_scratch(spark, "seeds"), read_carriers(spark, tables_dir),
+                        read_airports(spark, tables_dir))
+
+
+def mart_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the carrier mart as a table (twice: the second write replaces the first)."""
+    wh = _scratch(spark, "mart-write")
+    mart = mt.airline_performance(_enriched(spark, tables_dir))
+    rf.mart_table_write(wh, "airline_performance", mart)
+    return rf.mart_table_write(wh, "airline_performance", mart)
+
+
+def staging_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged flights read through the named view over the raw table."""
+    return rf.staging_view(_scratch(spark, "staging-view", tables_dir))
+
+
+def mart_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine declared checks after a rebuild, as logged before the verdict."""
+    wh = _scratch(spark, "gate", tables_dir)
+    rf.rebuild_marts(wh, read_carriers(spark, tables_dir), read_airports(spark, tables_dir))
+    try:
+        return rf.quality_gate(wh)
+    except qc.QualityGateError:
+        stored = spark.read.parquet(wh.log_path("checks"))
+        return stored.select("check_name", "failures", "passed")
+
+
+def _refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest run (by queue time) whose valid period has a delivered file."""
+    runs = read_table(spark, tables_dir, "dag_runs")
+    periods = pr.period_filter(runs).where("valid")
+    year, month = pr.archive_period("path")
+    delivered = _archives(spark, tables_dir).select(year.alias("year"), month.alias("month")).distinct()
+    candidates = periods.join(delivered, ["year", "month"], "left_semi").select("run_id")
+    chosen = (runs.join(candidates, "run_id", "left_semi")
+              .orderBy(F.col("queued_at").desc(), F.col("run_id").desc()).limit(1))
+    return chosen
+
+
+def monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the period of the latest run that has a delivered file.
+
+    The job raises when files fail validation (nothing written) or when the
+    data-quality checks fail after the marts are replaced; in the latter case
+    its logged run summary, with ``checks_failed``, is returned.
+    """
+    wh = _scratch(spark, "refresh", tables_dir)
+    run = _refresh_run(spark, tables_dir)
+    try:
+        return rf.monthly_refresh(wh, _archives(spark, tables_dir), run, read_carriers(spark, tables_dir),
+                                  read_airports(spark, tables_dir))
+    except qc.QualityGateError:
+        run_id = run.first()["run_id"]
+        return spark.read.parquet(wh.log_path("refresh_runs")).where(F.col("run_id") == run_id)
+
+
+def backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every period named by a delivered file in one job; one row per period."""
+    wh = _scratch(spark, "backfill", tables_dir)
+    return rf.backfill(wh, _archives(spark, tables_dir), read_carriers(spark, tables_dir),
+                       read_airports(spark, tables_dir))
+
+
+def mart_month_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the usable delivered archives into marts built over the raw table."""
+    wh = _scratch(spark, "upsert", tables_dir)
+    carriers, airports = read_carriers(spark, tables_dir), read_airports(spark, tables_dir)
+    rf.rebuild_marts(wh, carriers, airports)
+    return rf.mart_month_upsert(wh, _archives(spark, tables_dir), carriers, airports)
