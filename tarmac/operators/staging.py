@@ -113,3 +113,46 @@ def dedup_summary(raw: DataFrame, staged: DataFrame) -> DataFrame:
         (F.col("raw_rows") - F.col("diverted_rows") - F.coalesce(F.col("staged_rows"), F.lit(0)))
         .alias("removed_duplicates"),
     )
+
+
+_SQL_WS = r"' \t\n\r\f' || char(11)"
+
+
+def _sql_typed(raw_col: str, rule: str) -> str:
+    c = f"`{raw_col}`"
+    if rule == "trim":
+        return f"btrim({c}, {_SQL_WS})"
+    if rule == "text":
+        return f"CAST(CAST({c} AS BIGINT) AS STRING)"
+    if rule == "flag":
+        return f"({c} <=> 1.0D)"
+    if rule == "code":
+        return f"nullif(btrim({c}, {_SQL_WS}), '')"
+    return c
+
+
+def staging_sql(source: str, threshold: float = DELAY_THRESHOLD_MIN) -> str:
+    """Spark SQL text of ``staged_flights`` over the relation ``source``.
+
+    A view defined by this text is analyzed again on every read, so a view
+    over a folder of raw files sees files appended after it was created.
+    Built from the same column rules as the DataFrame version.
+    """
+    from tarmac.schemas import DELAY_BANDS, DELAY_OVERFLOW_BAND
+
+    typed = ",\n  ".join(f"{_sql_typed(src, rule)} AS {dst}" for src, dst, rule in STAGED_FROM_RAW)
+    bands = " ".join(f"WHEN DepDelay <= {float(bound)}D THEN '{label}'" for bound, label in DELAY_BANDS)
+    category = (f"CASE WHEN DepDelay IS NULL THEN '{DELAY_BANDS[0][1]}' {bands} "
+                f"ELSE '{DELAY_OVERFLOW_BAND}' END")
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in DEDUP_TIEBREAK)
+    return f"""
+SELECT {", ".join(STAGED_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {", ".join(FLIGHT_IDENTITY)} ORDER BY {order}) AS _copy
+  FROM (
+    SELECT {typed},
+      coalesce(DepDelay > {float(threshold)}D, false) AS is_delayed,
+      {category} AS delay_category
+    FROM {source}
+    WHERE Diverted IS NULL OR Diverted = 0.0D
+  )
+) WHERE _copy = 1"""

@@ -157,13 +157,12 @@ def mart_table_write(wh: Warehouse, name: str, mart: DataFrame) -> DataFrame:
 def staging_view(wh: Warehouse, name: str = "staged_flights") -> DataFrame:
     """Register staged flights as a view over the raw table's folder.
 
-    The view stores only its definition: every read lists the raw folder
-    again, so rows appended later appear without rebuilding anything.
+    The view keeps only its SQL text, so every read lists the raw folder
+    again: rows appended later appear without rebuilding anything, and no
+    copy of staged rows is stored.
     """
-    raw_sql = f"SELECT {', '.join(RAW_COLUMNS)} FROM parquet.`{wh.raw_path}`"
-    wh.spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}__raw` AS {raw_sql}")
-    staged = st.staged_flights(wh.spark.table(f"{name}__raw"))
-    staged.createOrReplaceTempView(name)
+    source = f"(SELECT {', '.join(RAW_COLUMNS)} FROM parquet.`{wh.raw_path}`)"
+    wh.spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` AS {st.staging_sql(source)}")
     return wh.spark.table(name)
 
 

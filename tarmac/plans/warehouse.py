@@ -31,16 +31,20 @@ from tarmac.schemas import RAW_COLUMNS, RAW_SCHEMA
 class Warehouse:
     """Tables of one pipeline deployment under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None,
+                 raw_path: str | None = None):
+        """``raw_path`` points the raw flights table at an existing location
+        (read in place) instead of ``<root>/raw``."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self._raw_path = raw_path
         self.database = database or "tarmac_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
 
     # -- locations ---------------------------------------------------------
     @property
     def raw_path(self) -> str:
-        return f"{self.root}/raw"
+        return self._raw_path or f"{self.root}/raw"
 
     @property
     def lake_path(self) -> str:
@@ -102,10 +106,12 @@ class Warehouse:
         """
         columns = df.columns
         version = f"{self.root}/tables/{name}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(version)
+            # Marts and dimensions are small: one task (and one file) per
+            # partition value keeps the table free of tiny files.
+            df.repartition(*partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(version)
+        else:
+            df.write.mode("errorifexists").parquet(version)
         self._point(name, version, columns)
         return version
 
@@ -134,7 +140,7 @@ class Warehouse:
         if location is None:
             self.replace_table(name, df, partition_by)
             return
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(location))
         self.spark.catalog.refreshByPath(location)
 

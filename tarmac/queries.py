@@ -23,7 +23,7 @@ from tarmac.plans.warehouse import Warehouse
 from tarmac.schemas import AIRPORT_KEYS, CAUSES, MIN_RECORDS_PER_FILE, REQUIRED_COLUMNS
 from tarmac.session import new_run_dir
 from tarmac.sources import archives as ar
-from tarmac.sources.tables import read_airports, read_carriers, read_raw, read_table
+from tarmac.sources.tables import read_airports, read_carriers, read_raw, read_table, table_path
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -472,10 +472,18 @@ def _archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "month_archives")
 
 
-def _scratch(spark: SparkSession, label: str, tables_dir: str | None = None) -> Warehouse:
-    """A fresh warehouse under the shared folder; with ``tables_dir``, its raw
-    table starts as that folder's raw flights table."""
-    wh = Warehouse(spark, new_run_dir(spark, label))
+def _scratch(spark: SparkSession, label: str, tables_dir: str | None = None,
+             writes_raw: bool = True) -> Warehouse:
+    """A fresh warehouse under the shared folder.
+
+    With ``tables_dir``, its raw table is that folder's raw flights table:
+    copied in when the job appends to or replaces raw rows, read in place
+    when the job only reads them.
+    """
+    root = new_run_dir(spark, label)
+    if tables_dir is not None and not writes_raw:
+        return Warehouse(spark, root, raw_path=table_path(tables_dir, "ontime_rows"))
+    wh = Warehouse(spark, root)
     if tables_dir is not None:
         wh.create_raw(read_raw(spark, tables_dir))
     return wh
@@ -548,7 +556,7 @@ def raw_month_replace(spark: SparkSession, tables_dir: str, path: str | None = N
 
 def rebuild_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild and replace the three marts from the whole raw table."""
-    wh = _scratch(spark, "rebuild", tables_dir)
+    wh = _scratch(spark, "rebuild", tables_dir, writes_raw=False)
     return rf.rebuild_marts(wh, read_carriers(spark, tables_dir), read_airports(spark, tables_dir))
 
 
@@ -568,12 +576,12 @@ def mart_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staging_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged flights read through the named view over the raw table."""
-    return rf.staging_view(_scratch(spark, "staging-view", tables_dir))
+    return rf.staging_view(_scratch(spark, "staging-view", tables_dir, writes_raw=False))
 
 
 def mart_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine declared checks after a rebuild, as logged before the verdict."""
-    wh = _scratch(spark, "gate", tables_dir)
+    wh = _scratch(spark, "gate", tables_dir, writes_raw=False)
     rf.rebuild_marts(wh, read_carriers(spark, tables_dir), read_airports(spark, tables_dir))
     try:
         return rf.quality_gate(wh)
