@@ -13,6 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.lookup import size_checked_broadcast
+from tarmac.session import shared_dir
+
+
+def _settled(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder: the per-group counts and the
+    numbered rows then read one stored copy instead of recomputing its
+    lineage twice."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _order(name: str, descending: bool, nulls_last: bool) -> Column:
@@ -32,6 +41,7 @@ def number_rows(df: DataFrame, lead: list[tuple[str, bool, bool]], rest: list[Co
     order.
     """
     lead_names = [c for c, _, _ in lead]
+    df = _settled(df)
     counts = df.groupBy(*lead_names).agg(F.count(F.lit(1)).alias("_group_rows"))
     w_all = Window.orderBy(*[_order(c, d, n) for c, d, n in lead]).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -58,6 +68,7 @@ def rank_desc(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
     so the value should have a small domain (a rounded percentage has at most
     1,001).  NULL values rank after every non-NULL value.
     """
+    df = _settled(df)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy(F.col(value).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = counts.select(F.col(value).alias("_value"),

@@ -73,7 +73,7 @@ def carrier_scorecard(airline: DataFrame) -> DataFrame:
     """Each carrier's rows of its latest month, with the month-over-month change."""
     latest = F.max("flight_month").over(Window.partitionBy("carrier_code"))
     return (airline.withColumn("_latest", latest)
-            .where(F.col("flight_month") == F.col("_latest"))
+            .where(F.col("flight_month").eqNullSafe(F.col("_latest")))
             .select("flight_month", "carrier_code", "carrier_name", "carrier_group", "total_flights",
                     "on_time_pct", "cancellation_pct", "avg_delay_min_delayed", "on_time_pct_mom_change"))
 

@@ -419,7 +419,7 @@ CARRIER_SCORECARD_SQL = "WITH " + _AIRLINE_CTE + """,
 x AS (SELECT *, max(flight_month) OVER (PARTITION BY carrier_code) AS latest FROM airline_performance)
 SELECT flight_month, carrier_code, carrier_name, carrier_group, total_flights, on_time_pct,
   cancellation_pct, avg_delay_min_delayed, on_time_pct_mom_change
-FROM x WHERE flight_month = latest"""
+FROM x WHERE flight_month IS NOT DISTINCT FROM latest"""
 
 CARRIER_CAUSE_MINUTES_SQL = "WITH " + _AIRLINE_CTE + """
 """ + " UNION ALL ".join(
@@ -510,7 +510,7 @@ CHECK_INPUT_PRESENT_SQL = "WITH " + _PERIOD_CTE + r""",
 delivered AS (
   SELECT DISTINCT CAST(regexp_extract(path, 'ontime_([0-9]+)_([0-9]+)_([0-9]+)\.zip$', 1) AS INTEGER) AS year,
     CAST(regexp_extract(path, 'ontime_([0-9]+)_([0-9]+)_([0-9]+)\.zip$', 2) AS INTEGER) AS month
-  FROM month_archives WHERE length > 0 AND regexp_matches(path, 'ontime_([0-9]+)_([0-9]+)_([0-9]+)\.zip$')
+  FROM month_archives WHERE length > 0 AND regexp_matches(path, 'ontime_([0-9]+)_([1-9][0-9]*)_([0-9]+)\.zip$')
 )
 SELECT DISTINCT year, month FROM period_valid WHERE valid
 EXCEPT SELECT year, month FROM delivered"""
