@@ -83,15 +83,16 @@ def staged_flights(raw: DataFrame, threshold: float = DELAY_THRESHOLD_MIN) -> Da
 
 def duplicate_profile(raw: DataFrame) -> DataFrame:
     """Flight identities reported more than once, with how many copies and
-    how many distinct versions (over the 27 typed columns) they have."""
+    how many distinct versions (over the 27 typed columns) they have.
+
+    One shuffle on the identity: the distinct count is planned as a
+    two-phase aggregate whose map side already collapses identical copies,
+    so even a very hot identity sends one row per version and task.
+    """
     typed = typed_projection(exclude_diverted(raw))
-    # Versions are counted exactly: first collapse identical typed rows
-    # (a partial aggregate, so repeated copies shrink before the shuffle),
-    # then count the distinct rows per identity.
-    per_version = (typed.groupBy(*FLIGHT_IDENTITY, *[c for c in TYPED_COLUMNS if c not in FLIGHT_IDENTITY])
-                   .agg(F.count(F.lit(1)).alias("_n")))
-    return (per_version.groupBy(*FLIGHT_IDENTITY)
-            .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("versions"))
+    version = F.struct(*[F.col(c) for c in TYPED_COLUMNS if c not in FLIGHT_IDENTITY])
+    return (typed.groupBy(*FLIGHT_IDENTITY)
+            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(version).alias("versions"))
             .where(F.col("copies") >= 2)
             .withColumn("conflicting", F.col("versions") > 1)
             .select(*FLIGHT_IDENTITY, "copies", "versions", "conflicting"))

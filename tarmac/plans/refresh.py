@@ -7,6 +7,8 @@ what it did as a small DataFrame.
 
 from __future__ import annotations
 
+import datetime
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, Window
@@ -255,6 +257,19 @@ def monthly_refresh(wh: Warehouse, archives: DataFrame, run: DataFrame, carriers
     return out
 
 
+def refresh_for_interval(wh: Warehouse, archives: DataFrame, run_id: int, interval_start: datetime.datetime,
+                         options: dict | None, carriers: DataFrame, airports: DataFrame,
+                         minimum: int = MIN_RECORDS_PER_FILE) -> DataFrame:
+    """The monthly refresh as a scheduler triggers it: a run id, the start of
+    the run's data interval and its trigger options (``{"year": 2023,
+    "month": 5}`` to load a given period, else the month before the interval
+    start)."""
+    conf = None if options is None else json.dumps(options)
+    run = wh.spark.createDataFrame([(run_id, conf, interval_start)],
+                                   "run_id bigint, conf string, data_interval_start timestamp")
+    return monthly_refresh(wh, archives, run, carriers, airports, minimum)
+
+
 BACKFILL_SCHEMA = T.StructType([
     T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
     T.StructField("status", T.StringType()), T.StructField("reason", T.StringType()),
