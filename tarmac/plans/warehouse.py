@@ -39,7 +39,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._raw_path = raw_path
         self.database = database or "tarmac_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/catalog'")
 
     # -- locations ---------------------------------------------------------
     @property
@@ -107,14 +107,19 @@ class Warehouse:
         columns = df.columns
         version = f"{self.root}/tables/{name}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         if partition_by:
-            # Marts and dimensions are small: one task (and one file) per
-            # partition value keeps the table free of tiny files.
-            df.repartition(*partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(version)
+            clustered = df.repartition(self._writers(), *partition_by)
+            clustered.write.mode("errorifexists").partitionBy(*partition_by).parquet(version)
         else:
             df.write.mode("errorifexists").parquet(version)
         self._point(name, version, columns)
         return version
 
+    def _writers(self) -> int:
+        """Tasks writing a partitioned mart or dimension: each partition value
+        goes to one task (one file per value, no tiny-file spray), and the
+        values are spread over a bounded number of tasks."""
+        return max(1, min(64, int(self.spark.conf.get("spark.sql.shuffle.partitions"))))
+
     def _point(self, name: str, version: str, columns: list[str]) -> None:
         cols = ", ".join(f"`{c}`" for c in columns)
         self.spark.sql(
@@ -140,8 +145,8 @@ class Warehouse:
         if location is None:
             self.replace_table(name, df, partition_by)
             return
-        (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(location))
+        (df.repartition(self._writers(), *partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(location))
         self.spark.catalog.refreshByPath(location)
 
     # -- logs --------------------------------------------------------------
