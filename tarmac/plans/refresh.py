@@ -277,6 +277,14 @@ BACKFILL_SCHEMA = T.StructType([
 ])
 
 
+def _test_name(position):
+    """Name of the file test at 1-based ``position`` of the test order; NULL for NULL."""
+    name = None
+    for i, test in enumerate(ar.FILE_TESTS, start=1):
+        name = F.when(position == i, F.lit(test)) if name is None else name.when(position == i, F.lit(test))
+    return name
+
+
 def backfill(wh: Warehouse, archives: DataFrame, carriers: DataFrame, airports: DataFrame,
              periods: DataFrame | None = None, minimum: int = MIN_RECORDS_PER_FILE,
              job_id: int = 0) -> DataFrame:
@@ -300,7 +308,7 @@ def backfill(wh: Warehouse, archives: DataFrame, carriers: DataFrame, airports:
     judged = per_period.select(
         "year", "month",
         F.when(F.col("_first_fail").isNull(), F.lit("loaded")).otherwise(F.lit("failed")).alias("status"),
-        F.element_at(F.array(*[F.lit(t) for t in ar.FILE_TESTS]), F.col("_first_fail").cast("int")).alias("reason"),
+        _test_name(F.col("_first_fail")).alias("reason"),
         "files",
         F.when(F.col("_first_fail").isNull(), F.col("_records")).otherwise(F.lit(0)).cast("long").alias("rows_loaded"))
     if periods is not None:

@@ -591,19 +591,23 @@ def mart_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest run (by queue time) whose valid period has a delivered file."""
+    """The run to refresh: the latest run (by queue time) whose valid period
+    has delivered files that all pass validation, or failing that the latest
+    run whose period has any delivered file."""
     runs = read_table(spark, tables_dir, "dag_runs")
     periods = pr.period_filter(runs).where("valid")
-    year, month = pr.archive_period("path")
-    delivered = _archives(spark, tables_dir).select(year.alias("year"), month.alias("month")).distinct()
-    candidates = periods.join(delivered, ["year", "month"], "left_semi").select("run_id")
-    chosen = (runs.join(candidates, "run_id", "left_semi")
-              .orderBy(F.col("queued_at").desc(), F.col("run_id").desc()).limit(1))
-    return chosen
+    report = rf.unpack_delivery(_scratch(spark, "refresh-probe"), _archives(spark, tables_dir)).report
+    per_period = (report.where(F.col("year").isNotNull()).groupBy("year", "month")
+                  .agg(F.min((F.col("status") == "loaded").cast("int")).alias("all_pass")))
+    ranked = (periods.join(per_period, ["year", "month"], "inner")
+              .join(runs.select("run_id", "queued_at"), "run_id")
+              .orderBy(F.col("all_pass").desc(), F.col("queued_at").desc(), F.col("run_id").desc())
+              .select("run_id").limit(1))
+    return runs.join(ranked, "run_id", "left_semi")
 
 
 def monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh the period of the latest run that has a delivered file.
+    """Refresh the period of the latest run whose delivered files pass validation.
 
     The job raises when files fail validation (nothing written) or when the
     data-quality checks fail after the marts are replaced; in the latter case

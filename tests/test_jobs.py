@@ -193,3 +193,13 @@ def test_staging_sql_matches_staging_dataframe(spark, sf001, odd):
         via_sql = spark.sql(st.staging_sql("raw_for_sql_test"))
         assert via_sql.columns == st.staged_flights(read_raw(spark, folder)).columns
         assert bag(via_sql.collect()) == bag(st.staged_flights(read_raw(spark, folder)).collect())
+
+
+def test_backfill_reason_is_null_for_loaded_periods(spark, sf001, dims, archives):
+    wh = fresh(spark, sf001, "reasons")
+    rows = rf.backfill(wh, archives, *dims, minimum=MINIMUM).collect()
+    assert any(r.status == "loaded" for r in rows) and any(r.status == "failed" for r in rows)
+    for r in rows:
+        assert (r.reason is None) == (r.status == "loaded")
+        assert r.reason in (None, *rf.ar.FILE_TESTS)
+        assert (r.rows_loaded > 0) == (r.status == "loaded")
