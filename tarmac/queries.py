@@ -392,6 +392,25 @@ def slicers(spark: SparkSession, tables_dir: str, states: list[str] | None = Non
     return db.state_slicer(airport, states)
 
 
+def carrier_slicer(spark: SparkSession, tables_dir: str, carriers: list[str] | None = None) -> DataFrame:
+    """Carrier mart restricted to chosen carriers (exact codes).
+
+    Without an explicit choice, the slicer selects every carrier of the
+    carrier dimension - the carriers a user can pick from the list.
+    """
+    airline = mt.airline_performance(_enriched(spark, tables_dir))
+    if carriers is None:
+        chosen = read_carriers(spark, tables_dir).select("carrier_code").distinct()
+        return airline.join(lk.size_checked_broadcast(chosen),
+                            airline["carrier_code"] == chosen["carrier_code"], "left_semi")
+    return db.carrier_slicer(airline, carriers)
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows per flight month by how many load periods late they arrived."""
+    return db.late_arrivals(read_raw(spark, tables_dir))
+
+
 def load_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods loaded, raw rows, on-time rate and time of the last successful refresh."""
     return db.load_kpis(read_raw(spark, tables_dir), _enriched(spark, tables_dir),

@@ -584,3 +584,13 @@ FROM s
 LEFT JOIN e ON s.flight_month IS NOT DISTINCT FROM e.flight_month
 LEFT JOIN a ON s.flight_month IS NOT DISTINCT FROM a.flight_month
 LEFT JOIN p ON s.flight_month IS NOT DISTINCT FROM p.flight_month"""
+
+CARRIER_SLICER_SQL = "WITH " + _AIRLINE_CTE + """
+SELECT * FROM airline_performance
+WHERE carrier_code IN (SELECT carrier_code FROM carriers WHERE carrier_code IS NOT NULL)"""
+
+LATE_ARRIVALS_SQL = """
+SELECT date_trunc('month', FlightDate)::DATE AS flight_month,
+  CAST((year * 12 + month) - (year(FlightDate) * 12 + month(FlightDate)) AS INTEGER) AS periods_late,
+  count(*) AS rows
+FROM ontime_rows WHERE FlightDate IS NOT NULL GROUP BY ALL"""
