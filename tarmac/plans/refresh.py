@@ -332,6 +332,32 @@ def backfill(wh: Warehouse, archives: DataFrame, carriers: DataFrame, airports:
     return judged
 
 
+# Most flight months a batch may touch for them to become scan predicates.
+MAX_PRUNING_MONTHS = 400
+
+
+def _rows_of_months(raw: DataFrame, months: DataFrame) -> DataFrame:
+    """Raw rows whose flight month is one of ``months``.
+
+    A batch touches a handful of months, so they are turned into date-range
+    predicates that reach the Parquet scan and skip row groups of other
+    months; an unexpectedly long list falls back to a broadcast semi join.
+    """
+    listed = months.limit(MAX_PRUNING_MONTHS + 1).collect()
+    if len(listed) > MAX_PRUNING_MONTHS:
+        return raw.join(lk.size_checked_broadcast(months),
+                        month_trunc(F.col("FlightDate")).eqNullSafe(months["flight_month"]), "left_semi")
+    cond = F.lit(False)
+    for row in listed:
+        first = row["flight_month"]
+        if first is None:
+            cond = cond | F.col("FlightDate").isNull()
+        else:
+            nxt = datetime.date(first.year + first.month // 12, first.month % 12 + 1, 1)
+            cond = cond | ((F.col("FlightDate") >= F.lit(first)) & (F.col("FlightDate") < F.lit(nxt)))
+    return raw.where(cond)
+
+
 def mart_month_upsert(wh: Warehouse, archives: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
     """Append a batch of usable archives and merge its months into the marts.
 
@@ -347,9 +373,7 @@ def mart_month_upsert(wh: Warehouse, archives: DataFrame, carriers: DataFrame, a
         batch.select(month_trunc("FlightDate").alias("flight_month")).distinct(), "upsert-months")
     wh.append_raw(batch)
 
-    affected_raw = wh.raw().join(
-        lk.size_checked_broadcast(touched),
-        month_trunc(F.col("FlightDate")).eqNullSafe(touched["flight_month"]), "left_semi")
+    affected_raw = _rows_of_months(wh.raw(), touched)
     fresh = build_marts(wh, affected_raw, carriers, airports)
 
     for name in ("airport_delays", "delay_causes"):

@@ -3,6 +3,7 @@
 All flight records below are made up for the tests.
 """
 
+import collections
 import datetime
 import io
 import zipfile
@@ -101,3 +102,51 @@ def test_tolerant_parsing(delivery):
     first = delivery.usable_records().where(F.col("path").endswith("_1.zip")).orderBy("record_no").first()
     assert (first.CRSDepTime, first.DepDelay, first.ArrDelay, first.CancellationCode) == (905, 5.0, -3.0, None)
     assert first.FlightDate == datetime.date(2023, 5, 1)
+
+
+def _python_parse(content):
+    """Record count and raw text rows of an archive's first CSV member, parsed
+    with the standard library alone (None when there is no readable member)."""
+    import csv
+
+    try:
+        zf = zipfile.ZipFile(io.BytesIO(content or b""))
+        member = next((i for i in zf.infolist() if i.filename.endswith(".csv")), None)
+        if member is None:
+            return None
+        text = zf.read(member).decode("utf-8", errors="replace")
+    except (zipfile.BadZipFile, OSError, ValueError):
+        return None
+    rows = list(csv.reader(io.StringIO(text, newline="")))
+    header, data = rows[0], [r for r in rows[1:] if r]
+    return header, data
+
+
+def test_matches_a_plain_python_parse(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from tarmac.sources.tables import read_table
+
+    listing = pq.read_table(f"{sf001}/month_archives.parquet").to_pylist()
+    archives = read_table(spark, sf001, "month_archives")
+    wh = Warehouse(spark, new_run_dir(spark, "archive-brute"))
+    d = unpack_delivery(wh, archives)
+    report = {r.path: r for r in d.report.collect()}
+    texts = ["Reporting_Airline", "Tail_Number", "OriginCityName", "DestCityName", "CancellationCode"]
+    for item in listing:
+        parsed = _python_parse(item["content"])
+        got = report[item["path"]]
+        if parsed is None:
+            assert got.records is None
+            continue
+        header, data = parsed
+        assert got.records == len(data)
+        missing = [c for c in REQUIRED_COLUMNS if c not in header]
+        assert got.missing == missing
+        if not got.usable:
+            continue
+        pos = {c: header.index(c) for c in texts}
+        expected = collections.Counter(
+            tuple((r[pos[c]] or None) if pos[c] < len(r) else None for c in texts) for r in data)
+        rows = d.usable_records().where(F.col("path") == item["path"]).select(*texts).collect()
+        assert collections.Counter(tuple(r) for r in rows) == expected
