@@ -133,9 +133,12 @@ def seed_load(wh: Warehouse, carriers: DataFrame, airports: DataFrame) -> DataFr
         "dimension string, rows bigint")
 
 
-def build_marts(wh: Warehouse, raw: DataFrame, carriers: DataFrame, airports: DataFrame) -> dict[str, DataFrame]:
-    """The three marts over ``raw``: one dedup shuffle, one staged cube."""
-    staged = st.staged_flights(raw)
+def build_marts(wh: Warehouse, raw: DataFrame, carriers: DataFrame, airports: DataFrame,
+                staged: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The three marts over ``raw`` (or over already ``staged`` flights):
+    one dedup shuffle, one staged cube."""
+    if staged is None:
+        staged = st.staged_flights(raw)
     enriched = lk.enriched_flights(staged, carriers, airports)
     cube = wh.materialize(mt.flight_cube(enriched), "flight-cube")
     return mt.marts_from_cube(cube)
@@ -168,11 +171,13 @@ def staging_view(wh: Warehouse, name: str = "staged_flights") -> DataFrame:
     return wh.spark.table(name)
 
 
-def quality_gate(wh: Warehouse, run_id: int | None = None, raise_on_failure: bool = True) -> DataFrame:
+def quality_gate(wh: Warehouse, run_id: int | None = None, raise_on_failure: bool = True,
+                 staged: DataFrame | None = None) -> DataFrame:
     """Run the nine declared checks over staged flights and the stored marts,
-    append the results to the check log, then fail when any check failed."""
+    append the results to the check log, then fail when any check failed.
+    ``staged`` passes staged flights already computed for this raw table."""
     relations = {name: wh.table(name) for name in MART_NAMES}
-    relations["staged_flights"] = st.staged_flights(wh.raw())
+    relations["staged_flights"] = staged if staged is not None else st.staged_flights(wh.raw())
     results = qc.quality_gate_results(relations)
     stamped = results.withColumns({"run_id": F.lit(run_id).cast("long"), "checked_at": F.current_timestamp()})
     wh.append_log("checks", stamped)
@@ -238,10 +243,11 @@ def monthly_refresh(wh: Warehouse, archives: DataFrame, run: DataFrame, carriers
                          F.col("records").alias("rows_loaded"), F.current_timestamp().alias("loaded_at"))
     wh.append_log("loads", log)
 
-    marts = build_marts(wh, wh.raw(), carriers, airports)
+    staged = wh.materialize(st.staged_flights(wh.raw()), "staged")
+    marts = build_marts(wh, wh.raw(), carriers, airports, staged)
     for name in MART_NAMES:
         wh.replace_table(name, marts[name], ["flight_month"])
-    checks = quality_gate(wh, p["run_id"], raise_on_failure=False)
+    checks = quality_gate(wh, p["run_id"], raise_on_failure=False, staged=staged)
     failed = checks.where(~F.col("passed")).count()
     loaded = wh.read_log("loads", LOAD_LOG_SCHEMA).where(F.col("run_id") == p["run_id"])
     summary = loaded.agg(F.count(F.lit(1)).alias("files_loaded"),

@@ -437,9 +437,13 @@ def period_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _mart_relations(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    staged = _staged(spark, tables_dir)
+    """Staged and enriched flights and the three marts, for checks that read
+    several of them: the deduplicated flights and the cube are each computed
+    once and read back, instead of once per relation."""
+    wh = _scratch(spark, "checks")
+    staged = wh.materialize(_staged(spark, tables_dir), "staged")
     enriched = lk.enriched_flights(staged, read_carriers(spark, tables_dir), read_airports(spark, tables_dir))
-    cube = mt.flight_cube(enriched)
+    cube = wh.materialize(mt.flight_cube(enriched), "flight-cube")
     out = mt.marts_from_cube(cube)
     out["staged_flights"] = staged
     out["enriched_flights"] = enriched
