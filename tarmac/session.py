@@ -39,6 +39,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def sizing_conf(fact_bytes: int, total_cores: int, target_partition_bytes: int = 128 << 20) -> dict:
+    """Shuffle and scan settings for a cluster reading ``fact_bytes`` of raw flights.
+
+    The one large shuffle (deduplication) starts with enough partitions for
+    each to hold about ``target_partition_bytes`` - so sort buffers fit in
+    executor memory and spill stays modest - and never fewer than two per
+    core; adaptive execution then coalesces the small post-aggregation
+    stages.  Scan splits are sized the same way.
+    """
+    partitions = max(2 * total_cores, -(-fact_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
