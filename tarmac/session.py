@@ -39,20 +39,26 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-def sizing_conf(fact_bytes: int, total_cores: int, target_partition_bytes: int = 128 << 20) -> dict:
+# Upper bound on shuffle partitions: beyond it, map-output bookkeeping on
+# the driver grows faster than the partitions shrink.
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def sizing_conf(fact_bytes: int, total_cores: int, target_partition_bytes: int = 512 << 20) -> dict:
     """Shuffle and scan settings for a cluster reading ``fact_bytes`` of raw flights.
 
     The one large shuffle (deduplication) starts with enough partitions for
-    each to hold about ``target_partition_bytes`` - so sort buffers fit in
-    executor memory and spill stays modest - and never fewer than two per
-    core; adaptive execution then coalesces the small post-aggregation
-    stages.  Scan splits are sized the same way.
+    each to hold about ``target_partition_bytes`` - sort buffers spill in a
+    few runs at most - with at least two per core and at most
+    ``MAX_SHUFFLE_PARTITIONS``; adaptive execution then coalesces the small
+    post-aggregation stages.  Scan splits are sized the same way.
     """
-    partitions = max(2 * total_cores, -(-fact_bytes // target_partition_bytes))
+    wanted = -(-fact_bytes // target_partition_bytes)
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(2 * total_cores, wanted))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
     }
 

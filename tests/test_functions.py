@@ -84,3 +84,14 @@ def test_partition_path(spark):
     df = spark.createDataFrame([(2023, 5), (2019, 12)], "y int, m int")
     assert [r[0] for r in df.select(fn.partition_path("y", "m")).collect()] == \
         ["year=2023/month=05", "year=2019/month=12"]
+
+
+def test_sizing_conf_scales_with_the_table_and_stays_bounded():
+    from tarmac.session import MAX_SHUFFLE_PARTITIONS, sizing_conf
+
+    small = sizing_conf(10 << 20, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    mid = sizing_conf(1 << 40, 800)
+    assert int(mid["spark.sql.shuffle.partitions"]) == 2048
+    huge = sizing_conf(100 << 40, 8000)
+    assert int(huge["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
