@@ -28,6 +28,7 @@ from tarmac.schemas import (
     CARRIERS_SCHEMA,
     MIN_RECORDS_PER_FILE,
     RAW_COLUMNS,
+    REQUIRED_COLUMNS,
 )
 from tarmac.sources import archives as ar
 
@@ -81,6 +82,18 @@ def raw_append(wh: Warehouse, archives: DataFrame) -> DataFrame:
     return d.report.where("usable").select("path", "year", "month", F.col("records").alias("rows_loaded"))
 
 
+def land(wh: Warehouse, records: DataFrame) -> None:
+    """Store typed archive records in the lake, one folder per load period
+    (``year=YYYY/month=MM``, zero padded).  The periods present in
+    ``records`` are replaced as a whole; other periods are untouched."""
+    year, month = archive_period("path")
+    rows = records.select("path", *REQUIRED_COLUMNS,
+                          F.format_string("%04d", year).alias("year"),
+                          F.format_string("%02d", month).alias("month"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year", "month").parquet(wh.lake_path))
+
+
 def lake_partitioned_write(wh: Warehouse, archives: DataFrame) -> DataFrame:
     """Store each period's newest usable delivery under ``year=YYYY/month=MM``.
 
@@ -92,12 +105,7 @@ def lake_partitioned_write(wh: Warehouse, archives: DataFrame) -> DataFrame:
     newest = (d.report.where(F.col("usable") & F.col("year").isNotNull())
               .withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
               .select("path", "year", "month", "records"))
-    rows = ar.records_of(d.records, newest).select(
-        "path", *[c for c in RAW_COLUMNS if c not in ("year", "month")],
-        F.format_string("%04d", archive_period("path")[0]).alias("year"),
-        F.format_string("%02d", archive_period("path")[1]).alias("month"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(wh.lake_path))
+    land(wh, ar.records_of(d.records, newest))
     return newest.select("year", "month", partition_path("year", "month").alias("partition_path"),
                          F.col("records").alias("rows"))
 
@@ -233,12 +241,10 @@ def monthly_refresh(wh: Warehouse, archives: DataFrame, run: DataFrame, carriers
     if failing:
         raise ValidationError(f"run {p['run_id']}: files failed validation: {', '.join(failing)}")
 
+    period_records = wh.materialize(ar.records_of(d.records, d.report), "period-records")
+    land(wh, period_records)
     pending = d.report.join(_already_loaded(wh, p["run_id"]), "path", "left_anti")
-    rows = wh.materialize(ar.raw_rows_of(ar.records_of(d.records, pending)), "period-rows")
-    (rows.withColumns({"year": F.format_string("%04d", "year"), "month": F.format_string("%02d", "month")})
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month").parquet(wh.lake_path))
-    wh.append_raw(rows)
+    wh.append_raw(ar.raw_rows_of(ar.records_of(period_records, pending)))
     log = pending.select(F.lit(p["run_id"]).cast("long").alias("run_id"), "path", "year", "month",
                          F.col("records").alias("rows_loaded"), F.current_timestamp().alias("loaded_at"))
     wh.append_log("loads", log)
