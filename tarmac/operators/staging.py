@@ -98,6 +98,31 @@ def duplicate_profile(raw: DataFrame) -> DataFrame:
             .select(*FLIGHT_IDENTITY, "copies", "versions", "conflicting"))
 
 
+def corrected_reports(raw: DataFrame) -> DataFrame:
+    """Every version of each flight identity reported in more than one version.
+
+    A version is a distinct row over the 27 typed columns (load period not
+    compared).  Versions are numbered within their identity in the order
+    staging uses to pick its survivor, so version 1 is the copy staged
+    flights keep (``kept``); ``copies`` counts its rows and ``first_year``,
+    ``first_month`` give the earliest load period it arrived in.
+    """
+    typed = exclude_diverted(raw).select(
+        *[_typed(src, rule).alias(dst) for src, dst, rule in STAGED_FROM_RAW], "year", "month")
+    others = [c for c in TYPED_COLUMNS if c not in FLIGHT_IDENTITY]
+    versions = typed.groupBy(*FLIGHT_IDENTITY, *others).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min(F.struct("year", "month")).alias("_first"))
+    w_all = Window.partitionBy(*FLIGHT_IDENTITY)
+    order = [F.col(c).asc_nulls_last() for c in DEDUP_TIEBREAK if c in others]
+    ranked = (versions.withColumn("_versions", F.count(F.lit(1)).over(w_all))
+              .where(F.col("_versions") > 1)
+              .withColumn("version", F.row_number().over(w_all.orderBy(*order))))
+    return ranked.select(*FLIGHT_IDENTITY, F.col("version").cast("int").alias("version"),
+                         F.col("_first.year").alias("first_year"), F.col("_first.month").alias("first_month"),
+                         "copies", (F.col("version") == 1).alias("kept"))
+
+
 def dedup_summary(raw: DataFrame, staged: DataFrame) -> DataFrame:
     """Per flight month: raw rows, diverted rows dropped, staged rows and the
     duplicate copies staging removed.  The load period plays no part."""

@@ -203,6 +203,11 @@ def dedup_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.duplicate_profile(read_raw(spark, tables_dir))
 
 
+def corrected_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of flights reported in more than one version, and which one staging keeps."""
+    return st.corrected_reports(read_raw(spark, tables_dir))
+
+
 def dedup_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per flight month: raw rows, diverted rows, staged rows, duplicates removed."""
     raw = read_raw(spark, tables_dir)

@@ -594,3 +594,22 @@ SELECT date_trunc('month', FlightDate)::DATE AS flight_month,
   CAST((year * 12 + month) - (year(FlightDate) * 12 + month(FlightDate)) AS INTEGER) AS periods_late,
   count(*) AS rows
 FROM ontime_rows WHERE FlightDate IS NOT NULL GROUP BY ALL"""
+
+CORRECTED_REPORTS_SQL = """WITH
+typed_loads AS (
+  SELECT """ + _TYPED_SELECT + """, year, month FROM ontime_rows WHERE Diverted = 0 OR Diverted IS NULL
+),
+versions AS (
+  SELECT """ + ", ".join(_TYPED_NAMES) + """, count(*) AS copies, min(year * 100 + month) AS first_load
+  FROM typed_loads GROUP BY ALL
+),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY """ + ", ".join(_IDENTITY) + """) AS n_versions,
+    row_number() OVER (PARTITION BY """ + ", ".join(_IDENTITY) + """ ORDER BY """ + ", ".join(
+    f"{c} ASC NULLS LAST" for c in _TYPED_NAMES if c not in _IDENTITY) + """) AS version
+  FROM versions
+)
+SELECT """ + ", ".join(_IDENTITY) + """, CAST(version AS INTEGER) AS version,
+  CAST(first_load // 100 AS INTEGER) AS first_year, CAST(first_load % 100 AS INTEGER) AS first_month,
+  copies, version = 1 AS kept
+FROM ranked WHERE n_versions > 1"""

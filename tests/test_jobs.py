@@ -203,3 +203,22 @@ def test_backfill_reason_is_null_for_loaded_periods(spark, sf001, dims, archives
         assert (r.reason is None) == (r.status == "loaded")
         assert r.reason in (None, *rf.ar.FILE_TESTS)
         assert (r.rows_loaded > 0) == (r.status == "loaded")
+
+
+def test_corrected_reports_keep_what_staging_keeps(spark, odd):
+    from tarmac.operators import staging as st
+    from tarmac.schemas import FLIGHT_IDENTITY, TYPED_COLUMNS
+
+    raw = read_raw(spark, odd)
+    report = st.corrected_reports(raw)
+    kept = report.where("kept")
+    assert kept.count() == report.select(*FLIGHT_IDENTITY).distinct().count()
+    # The kept version's copies equal those of the staged survivor's exact row.
+    staged = st.staged_flights(raw).select(*TYPED_COLUMNS)
+    typed = st.typed_projection(st.exclude_diverted(raw))
+    survivor_copies = typed.join(staged, [typed[c].eqNullSafe(staged[c]) for c in TYPED_COLUMNS], "left_semi") \
+        .groupBy(*FLIGHT_IDENTITY).count()
+    cond = [kept[c].eqNullSafe(survivor_copies[c]) for c in FLIGHT_IDENTITY]
+    joined = kept.join(survivor_copies, cond, "inner").select(kept["copies"], survivor_copies["count"]).collect()
+    assert len(joined) == kept.count()
+    assert all(r["copies"] == r["count"] for r in joined)
