@@ -107,6 +107,9 @@ def test_matches_a_plain_python_parse(spark, sf001):
             assert got.records is None
             continue
         header, data = parsed
+        zf = zipfile.ZipFile(io.BytesIO(item["content"]))
+        member = next(i for i in zf.infolist() if i.filename.endswith(".csv"))
+        assert (got.zip_status, got.csv_member, got.csv_bytes) == ("ok", member.filename, member.file_size)
         assert got.records == len(data)
         missing = [c for c in REQUIRED_COLUMNS if c not in header]
         assert got.missing == missing
