@@ -33,6 +33,9 @@ def delivery(spark):
         ("ontime_2023_7_6.zip", make_zip([("m.csv", csv_text([r[:-4] + r[-2:] for r in good],
                                                             header=HEADER[:-4] + HEADER[-2:]))])),
         ("ontime_2023_8_7.zip", make_zip([("m.csv", csv_text([record(0, DepDelay="N/A")] + good))])),
+        ("ontime_2023_9_8.zip", make_zip([("m.csv", "\ufeff" + csv_text([r[2:-2] for r in good],
+                                                                        header=REQUIRED_COLUMNS))])),
+        ("ontime_2023_10_9.zip", make_zip([("m.csv", csv_text([record(0, CRSDepTime="1e30")] + good))])),
     ]
     when = datetime.datetime(2024, 1, 1, tzinfo=datetime.timezone.utc)
     df = spark.createDataFrame([(f"file:/landing/{n}", when, len(c), c) for n, c in files], ARCHIVES_SCHEMA)
@@ -50,6 +53,8 @@ def test_statuses(delivery):
         "ontime_2023_6_5.zip": ("unreadable", None),
         "ontime_2023_7_6.zip": ("missing_columns", 5),
         "ontime_2023_8_7.zip": ("bad_value", 6),
+        "ontime_2023_9_8.zip": ("loaded", 5),
+        "ontime_2023_10_9.zip": ("bad_value", 6),
     }
 
 
