@@ -95,3 +95,27 @@ def test_sizing_conf_scales_with_the_table_and_stays_bounded():
     assert int(mid["spark.sql.shuffle.partitions"]) == 2048
     huge = sizing_conf(100 << 40, 8000)
     assert int(huge["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+
+
+def test_round_half_away_matches_exact_decimal_rounding(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rng = random.Random(7)
+    values = []
+    for _ in range(3000):
+        n = rng.randint(1, 5000)
+        values.append(rng.randint(0, n) / n * 100)
+    values += [rng.randint(-4000, 4000) / 8 for _ in range(1000)]
+    values += [0.125, -0.125, 2.5, -2.5, 0.5, -0.5, 1.005, 2.675]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = df.select("x", fn.round_half_away("x", 0).alias("r0"), fn.round_half_away("x", 1).alias("r1"),
+                    fn.round_half_away("x", 2).alias("r2")).collect()
+
+    def exact(x, digits):
+        scaled = Decimal(x * 10 ** digits)
+        whole = scaled.quantize(Decimal(1), rounding=ROUND_HALF_UP)
+        return float(whole) / 10 ** digits + 0.0
+
+    for row in got:
+        assert (row.r0, row.r1, row.r2) == (exact(row.x, 0), exact(row.x, 1), exact(row.x, 2)), row.x
