@@ -69,3 +69,14 @@ def test_shuffle_join_fallback_gives_the_same_rows(spark, sf001, enriched):
 
 def test_top_k_is_a_take_ordered(spark, sf001):
     assert "TakeOrderedAndProject" in plan_of(q.worst_airports(spark, sf001))
+
+
+def test_upsert_reads_only_touched_months(spark, sf001):
+    import datetime
+
+    from tarmac.plans.refresh import _rows_of_months
+
+    months = spark.createDataFrame([(datetime.date(2021, 8, 1),)], "flight_month date")
+    plan = plan_of(_rows_of_months(read_raw(spark, sf001), months))
+    assert "GreaterThanOrEqual(FlightDate,2021-08-01)" in plan
+    assert "LessThan(FlightDate,2021-09-01)" in plan
