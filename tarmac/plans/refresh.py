@@ -348,7 +348,7 @@ def backfill(wh: Warehouse, archives: DataFrame, carriers: DataFrame, airports:
 MAX_PRUNING_MONTHS = 400
 
 
-def _rows_of_months(raw: DataFrame, months: DataFrame) -> DataFrame:
+def rows_of_months(raw: DataFrame, months: DataFrame) -> DataFrame:
     """Raw rows whose flight month is one of ``months``.
 
     A batch touches a handful of months, so they are turned into date-range
@@ -385,7 +385,7 @@ def mart_month_upsert(wh: Warehouse, archives: DataFrame, carriers: DataFrame, a
         batch.select(month_trunc("FlightDate").alias("flight_month")).distinct(), "upsert-months")
     wh.append_raw(batch)
 
-    affected_raw = _rows_of_months(wh.raw(), touched)
+    affected_raw = rows_of_months(wh.raw(), touched)
     fresh = build_marts(wh, affected_raw, carriers, airports)
 
     for name in ("airport_delays", "delay_causes"):

@@ -74,9 +74,9 @@ def test_top_k_is_a_take_ordered(spark, sf001):
 def test_upsert_reads_only_touched_months(spark, sf001):
     import datetime
 
-    from tarmac.plans.refresh import _rows_of_months
+    from tarmac.plans.refresh import rows_of_months
 
     months = spark.createDataFrame([(datetime.date(2021, 8, 1),)], "flight_month date")
-    plan = plan_of(_rows_of_months(read_raw(spark, sf001), months))
+    plan = plan_of(rows_of_months(read_raw(spark, sf001), months))
     assert "GreaterThanOrEqual(FlightDate,2021-08-01)" in plan
     assert "LessThan(FlightDate,2021-09-01)" in plan
