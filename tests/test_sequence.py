@@ -28,3 +28,19 @@ def test_rank_desc_shares_ranks_on_ties(spark):
             assert got[i] == len(known) + 1
         else:
             assert got[i] == 1 + sum(1 for w in known if w > v)
+
+
+def test_sorted_marts_number_every_row_in_order(spark, sf001):
+    import datetime
+
+    from tarmac import queries as q
+
+    low = datetime.date.min
+    for query, rate in ((q.sort_airlines, "on_time_pct"), (q.sort_airports, "delay_rate_pct")):
+        rows = sorted(query(spark, sf001).collect(), key=lambda r: r.position)
+        assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+        keys = [(r.flight_month is None, -(r.flight_month or low).toordinal(), -r[rate]) for r in rows]
+        assert keys == sorted(keys)
+    causes = sorted(q.sort_causes(spark, sf001).collect(), key=lambda r: r.position)
+    months = [r.flight_month for r in causes]
+    assert months == sorted(months, key=lambda m: (m is not None, m or low))
