@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import language_id, packing, simhash_dedup
+from tarmac.llm import language_id, packing, quality, simhash_dedup, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,26 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = in_fold(3, 1)
     trees = language_id.train(docs.where(~held_out).select("text", "lang"))
     return language_id.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), trees).drop("text")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is good text; a fifth of them is held out from training."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = in_fold(5, 0)
+    trusted = _table(spark, tables_dir, "labels").where(~held_out & (F.col("quality") == 1))
+    model = quality.train(docs.where(~held_out), trusted)
+    scored = quality.score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Toxicity model that has seen no document of the held-out fifth."""
+    return toxicity.train(docs.where(~in_fold(5, 0)), labels.where(~in_fold(5, 0)))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is toxic; a fifth of them is held out from training."""
+    docs = _table(spark, tables_dir, "documents")
+    model = toxicity_model(docs, _table(spark, tables_dir, "labels"))
+    scored = toxicity.score_toxicity(docs.select("doc_id", in_fold(5, 0).alias("held_out"), "text"), model)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
