@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import language_id, packing, quality, simhash_dedup, toxicity
+from tarmac.llm import language_id, order_minhash, packing, quality, simhash_dedup, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -65,3 +65,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity_model(docs, _table(spark, tables_dir, "labels"))
     scored = toxicity.score_toxicity(docs.select("doc_id", in_fold(5, 0).alias("held_out"), "text"), model)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-MinHash fingerprint of every document and of an edited copy, with their likeness."""
+    found = order_minhash.edit_likeness(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_chars", "edited_sha256", order_minhash.as_text(F.col("signature")).alias("fingerprint"),
+                        order_minhash.as_text(F.col("edited_signature")).alias("edited_fingerprint"), "near_edited", "near_next")
