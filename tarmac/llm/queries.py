@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import language_id, order_minhash, packing, quality, simhash_dedup, toxicity
+from tarmac.llm import (credentials, language_id, order_minhash, packing, personal_data, quality, simhash_dedup,
+                        source_mixing, toxicity, vector_search)
+from tarmac.llm.spans import listed
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +74,35 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = order_minhash.edit_likeness(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_chars", "edited_sha256", order_minhash.as_text(F.col("signature")).alias("fingerprint"),
                         order_minhash.as_text(F.col("edited_signature")).alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def _span_digest(spans: DataFrame, kinds: list[str], base: list[str], certain: Column) -> DataFrame:
+    """Per document: counts of the base kinds, a checksum over the certain base spans and all spans as text."""
+    own = F.col("kind").isin(base) & certain
+    counts = [F.count_if((F.col("kind") == k) & certain).alias(f"n_{k}") for k in base]
+    return spans.groupBy("row").agg(F.first("doc_id").alias("doc_id"), *counts,
+                                    F.sha2(listed(kinds, own), 256).alias("base_sha256"), listed(kinds).alias("spans")).drop("row")
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts, and all spans with their positions."""
+    found = personal_data.personal_spans(_table(spark, tables_dir, "documents"))
+    return _span_digest(found, personal_data.KINDS, personal_data.CERTAIN, F.col("certain"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts, and all spans with their positions."""
+    found = credentials.secret_spans(_table(spark, tables_dir, "documents"))
+    return _span_digest(found, credentials.KINDS, credentials.STRONG, F.lit(True))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training order of all documents, with small sources repeated up to twice."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return source_mixing.mix_sources(docs).select("doc_id", "source", "epoch", "block", "place")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others, by inner product of components in 64ths."""
+    vectors = vector_search.whole_vectors(_table(spark, tables_dir, "embeddings"), 64)
+    return vector_search.top_products(vectors, vectors.where(F.col("vec_id") % 20 == 0))
