@@ -23,6 +23,7 @@ PATTERNS = {
     "opaque": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])[A-Za-z0-9+/_-]{20,}+={0,2}",
     "endpoint": r"\b(?:https?|postgres|mysql|mongodb|redis|amqp)://[^\s\"'<>]++",
 }
+SIGNS = {"assign": (":", "="), "access": ("AKIA",), "identifier": (":", "="), "endpoint": ("://",)}
 KINDS = list(PATTERNS)
 STRONG = KINDS[:3]
 # Characters between the starts of parts that belong together.
@@ -60,7 +61,7 @@ def secret_spans(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     value = F.regexp_replace("value", "^" + _VALUE, "")
-    found = matches(docs, PATTERNS).where(
+    found = matches(docs, PATTERNS, SIGNS).where(
         F.col("kind").isNull() | (F.col("kind") != "assign") | (F.length(value) >= 12)).select(
         "row", "doc_id", "text_hash", "kind", "start", "end", _role().alias("role")).checkpoint()
     strong = found.where(F.col("kind").isNull() | F.col("kind").isin(STRONG))

@@ -24,12 +24,13 @@ from tarmac.session import shared_dir
 _LOCAL = "A-Za-z0-9._%+-"
 PATTERNS = {
     "email": rf"(?:(?<![{_LOCAL}])|\G)[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "ip": r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "written_email": rf"(?<![{_LOCAL}])[{_LOCAL}]++\x20?(?:\(at\)|\[at\])\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]++)++",
-    "local_phone": r"(?<![0-9+.-]|[0-9]\x20)\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{4}(?![0-9-]|[\x20.][0-9])",
+    "local_phone": r"(?=[(0-9])(?<![0-9+.-]|[0-9]\x20)\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{4}(?![0-9-]|[\x20.][0-9])",
 }
+SIGNS = {"email": ("@",), "phone": ("+",), "written_email": ("(at)", "[at]")}
 KINDS = list(PATTERNS)
 CERTAIN = KINDS[:4]
 # Share of true ones among the candidates above the threshold.
@@ -72,7 +73,7 @@ def _features() -> dict[str, Column]:
 
 def candidates(docs: DataFrame) -> DataFrame:
     """All candidate spans of ``docs`` with features and ``certain``; see ``spans.matches`` for the other columns."""
-    return matches(docs, PATTERNS).withColumns(_features()).withColumn("certain", _sound()).drop("value", "before", "after")
+    return matches(docs, PATTERNS, SIGNS).withColumns(_features()).withColumn("certain", _sound()).drop("value", "before", "after")
 
 
 def fit(found: DataFrame) -> tuple[BoostedTrees, float]:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,32 +12,38 @@ from pyspark.sql import functions as F
 BEFORE, AFTER = 32, 8
 
 
-def _matches(text: Column, kind: str, pattern: str) -> Column:
+_SPAN = "struct<kind:string,i:int,value:string,gap:int,before:string,after:string>"
+
+
+def _matches(text: Column, kind: str, pattern: str, signs: tuple[str, ...]) -> Column:
     """Leftmost matches that don't overlap, each with the length of the text since the last one."""
     def placed(found: Column) -> Column:
-        return F.transform(F.array(F.split(text, pattern, -1)), lambda gaps: F.transform(found, lambda value, i: F.struct(
+        return F.flatten(F.transform(F.array(F.split(text, pattern, -1)), lambda gaps: F.transform(found, lambda value, i: F.struct(
             F.lit(kind).alias("kind"), i.alias("i"), value.alias("value"), F.char_length(F.get(gaps, i)).alias("gap"),
-            F.right(F.get(gaps, i), F.lit(BEFORE)).alias("before"), F.left(F.get(gaps, i + 1), F.lit(AFTER)).alias("after"))))
+            F.right(F.get(gaps, i), F.lit(BEFORE)).alias("before"), F.left(F.get(gaps, i + 1), F.lit(AFTER)).alias("after")))))
 
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    none = F.array().cast(f"array<{_SPAN}>")
     # The text is taken apart only where there is a match.
-    return F.flatten(F.flatten(F.transform(F.array(found), lambda m: F.when(F.size(m) > 0, placed(m)).otherwise(
-        F.slice(placed(m), 1, 0)))))
+    found = F.flatten(F.transform(F.array(F.regexp_extract_all(text, F.lit(pattern), F.lit(0))),
+                                  lambda m: F.when(F.size(m) > 0, placed(m)).otherwise(none)))
+    if not signs:
+        return found
+    return F.when(reduce(or_, [F.contains(text, F.lit(sign)) for sign in signs]), found).otherwise(none)
 
 
-def matches(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
+def matches(docs: DataFrame, patterns: dict[str, str], signs: dict[str, tuple[str, ...]]) -> DataFrame:
     """One row per match of each kind in ``docs`` (doc_id, text), and one without a kind per document.
 
     Columns: ``row`` (an own number for every input row, so repeated rows stay
     apart), doc_id, text_hash, kind, value, before, after, and the positions
     ``start`` and ``end`` (exclusive) in characters.  Null texts count as
-    empty.  Patterns can't match the empty string.
+    empty.  Patterns can't match the empty string.  ``signs`` may list strings
+    of which every match of a kind has one; a text without them is not searched.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("text"))
-    none = F.array(F.struct(*[F.lit(None).cast(t).alias(n) for n, t in (
-        ("kind", "string"), ("i", "int"), ("value", "string"), ("gap", "int"), ("before", "string"), ("after", "string"))]))
-    found = F.concat(none, *[_matches(F.col("text"), k, p) for k, p in patterns.items()])
+    found = F.concat(F.array(F.lit(None).cast(_SPAN)), *[
+        _matches(F.col("text"), k, p, signs.get(k, ())) for k, p in patterns.items()])
     long = rows.select("row", "doc_id", F.xxhash64("text").alias("text_hash"), F.explode(found).alias("m")).select(
         "row", "doc_id", "text_hash", "m.*")
     upto = Window.partitionBy("row", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
