@@ -138,12 +138,15 @@ def with_edited_copy(docs: DataFrame) -> DataFrame:
     third = F.floor(F.char_length("text") / 3).cast("int")
     wanted = docs.groupBy("doc_id").agg(F.max(third).alias("most")).join(following(docs), "doc_id")
     wanted = wanted.select(F.col("doc_id").alias("for_id"), F.col("next_id"), "most")
-    starts = docs.join(wanted, docs["doc_id"] == wanted["next_id"]).select(
+    # Both joins deal the same rows by the same key, so the texts are shuffled once.
+    named = docs.where("doc_id is not null")
+    starts = named.join(wanted, named["doc_id"] == wanted["next_id"]).select(
         "for_id", "next_id", F.left("text", F.col("most")).alias("start"))
     starts = starts.groupBy("for_id", "next_id").agg(F.min("start").alias("start"))
-    return docs.join(starts, docs["doc_id"] == starts["for_id"], "left").select(
-        "doc_id", "next_id", "text",
-        F.concat(F.left("text", F.char_length("text") - third), F.left(F.coalesce("start", F.lit("")), third)).alias("edited"))
+    kept = F.left("text", F.char_length("text") - third)
+    edited = named.join(starts, named["doc_id"] == starts["for_id"], "left").select(
+        "doc_id", "next_id", "text", F.concat(kept, F.left(F.coalesce("start", F.lit("")), third)).alias("edited"))
+    return edited.unionByName(docs.where("doc_id is null").withColumns({"next_id": F.lit(None), "edited": kept}))
 
 
 def edit_likeness(docs: DataFrame) -> DataFrame:
