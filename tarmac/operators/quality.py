@@ -140,7 +140,7 @@ class QualityGateError(RuntimeError):
 
 def enforce(results: DataFrame) -> None:
     """Raise when any check in ``results`` (check_name, failures, passed) failed."""
-    failed = results.where(~F.col("passed")).select("check_name").limit(100).collect()
+    failed = results.where(~F.col("passed")).select("check_name").collect()
     if failed:
         names = ", ".join(r.check_name for r in failed)
         raise QualityGateError(f"data-quality checks failed: {names}")

@@ -141,7 +141,7 @@ def dedup_summary(raw: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-_SQL_WS = r"' \t\n\r\f' || char(11)"
+_SQL_WS = r"' \t\n\r' || char(11) || char(12)"
 
 
 def _sql_typed(raw_col: str, rule: str) -> str:

@@ -168,10 +168,10 @@ def load_kpis(raw: DataFrame, enriched: DataFrame, dag_runs: DataFrame) -> DataF
 def late_arrivals(raw: DataFrame) -> DataFrame:
     """Per flight month: rows by how many load periods after (or before) their
     own month they arrived.  0 is the month's own load; late re-reports and
-    late deliveries show as 1, 2, ...; rows without a date are left out."""
+    late deliveries show as 1, 2, ...; rows without a date form one row with a
+    NULL month and lag."""
     flight_month = F.trunc("FlightDate", "month")
     load_month = F.make_date(F.col("year"), F.col("month"), F.lit(1))
     lag = (F.year(load_month) * 12 + F.month(load_month)) - (F.year(flight_month) * 12 + F.month(flight_month))
-    return (raw.where(F.col("FlightDate").isNotNull())
-            .groupBy(flight_month.alias("flight_month"), lag.cast("int").alias("periods_late"))
+    return (raw.groupBy(flight_month.alias("flight_month"), lag.cast("int").alias("periods_late"))
             .agg(F.count(F.lit(1)).alias("rows")))

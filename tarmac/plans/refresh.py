@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime
 import json
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, Window
@@ -70,16 +71,26 @@ def landing_ingest(wh: Warehouse, archives: DataFrame, minimum: int = MIN_RECORD
     each file's fate (status, records, rows loaded)."""
     d = unpack_delivery(wh, archives, minimum)
     wh.append_raw(ar.raw_rows_of(d.loaded_records()))
-    return d.report.select(
+    fate = d.report.select(
         "path", "year", "month", "status", "records",
         F.when(F.col("status") == "loaded", F.col("records")).otherwise(F.lit(0)).cast("long").alias("rows_loaded"))
+    wh.append_log("landing", fate.withColumn("logged_at", F.current_timestamp()))
+    return fate
 
 
 def raw_append(wh: Warehouse, archives: DataFrame) -> DataFrame:
-    """Append the records of every usable archive to raw flights; one row per archive loaded."""
+    """Append the records of every usable archive to raw flights; one row per
+    archive loaded, which the load log keeps as well."""
     d = unpack_delivery(wh, archives)
     wh.append_raw(ar.raw_rows_of(d.usable_records()))
-    return d.report.where("usable").select("path", "year", "month", F.col("records").alias("rows_loaded"))
+    loaded = d.report.where("usable")
+    wh.append_log("loads", _load_log(loaded, None))
+    return loaded.select("path", "year", "month", F.col("records").alias("rows_loaded"))
+
+
+def _load_log(files: DataFrame, run_id: int | None) -> DataFrame:
+    return files.select(F.lit(run_id).cast("long").alias("run_id"), "path", "year", "month",
+                        F.col("records").alias("rows_loaded"), F.current_timestamp().alias("loaded_at"))
 
 
 def land(wh: Warehouse, records: DataFrame) -> None:
@@ -94,6 +105,12 @@ def land(wh: Warehouse, records: DataFrame) -> None:
      .partitionBy("year", "month").parquet(wh.lake_path))
 
 
+def land_period(wh: Warehouse, records: DataFrame, year: int, month: int) -> None:
+    """Make ``records`` the lake's contents of one period, also if there are none."""
+    records.select("path", *REQUIRED_COLUMNS).write.mode("overwrite").parquet(
+        f"{wh.lake_path}/year={year:04d}/month={month:02d}")
+
+
 def lake_partitioned_write(wh: Warehouse, archives: DataFrame) -> DataFrame:
     """Store each period's newest usable delivery under ``year=YYYY/month=MM``.
 
@@ -106,6 +123,8 @@ def lake_partitioned_write(wh: Warehouse, archives: DataFrame) -> DataFrame:
               .withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
               .select("path", "year", "month", "records"))
     land(wh, ar.records_of(d.records, newest))
+    for period in newest.where("records = 0").collect():
+        land_period(wh, d.records.limit(0), period["year"], period["month"])
     return newest.select("year", "month", partition_path("year", "month").alias("partition_path"),
                          F.col("records").alias("rows"))
 
@@ -113,16 +132,18 @@ def lake_partitioned_write(wh: Warehouse, archives: DataFrame) -> DataFrame:
 def raw_month_replace(wh: Warehouse, archives: DataFrame, path: str) -> DataFrame:
     """Replace one period's raw rows with the records of a corrected archive.
 
-    The period comes from the archive's name; only that period's folder of
-    the raw table is rewritten.  Running it twice gives the same table.
+    The period comes from the archive's name; only that period's folders of
+    the raw table and the lake are rewritten.  Running it twice gives the same table.
     """
     chosen = archives.where(F.col("path") == path)
     d = unpack_delivery(wh, chosen)
     verdict = d.report.select("usable", "year", "month").collect()
     if not verdict or not verdict[0]["usable"] or verdict[0]["year"] is None:
         raise ValidationError(f"not a usable archive: {path}")
-    rows = ar.raw_rows_of(d.usable_records())
-    wh.replace_raw_periods(wh.materialize(rows, "replacement"))
+    period = verdict[0]["year"], verdict[0]["month"]
+    records = wh.materialize(d.usable_records(), "replacement")
+    land_period(wh, records, *period)
+    wh.replace_raw_period(ar.raw_rows_of(records), *period)
     return wh.raw()
 
 
@@ -245,9 +266,7 @@ def monthly_refresh(wh: Warehouse, archives: DataFrame, run: DataFrame, carriers
     land(wh, period_records)
     pending = d.report.join(_already_loaded(wh, p["run_id"]), "path", "left_anti")
     wh.append_raw(ar.raw_rows_of(ar.records_of(period_records, pending)))
-    log = pending.select(F.lit(p["run_id"]).cast("long").alias("run_id"), "path", "year", "month",
-                         F.col("records").alias("rows_loaded"), F.current_timestamp().alias("loaded_at"))
-    wh.append_log("loads", log)
+    wh.append_log("loads", _load_log(pending, p["run_id"]))
 
     staged = wh.materialize(st.staged_flights(wh.raw()), "staged")
     marts = build_marts(wh, wh.raw(), carriers, airports, staged)
@@ -262,8 +281,8 @@ def monthly_refresh(wh: Warehouse, archives: DataFrame, run: DataFrame, carriers
            wh.raw().count(), *[wh.table(n).count() for n in MART_NAMES], failed)
     schema = ("run_id bigint, year int, month int, files_loaded bigint, rows_loaded bigint, raw_rows bigint, "
               "airline_rows bigint, airport_rows bigint, cause_rows bigint, checks_failed bigint")
-    wh.append_log("refresh_runs", wh.spark.createDataFrame([row], schema))
-    out = wh.spark.read.parquet(wh.log_path("refresh_runs")).where(F.col("run_id") == p["run_id"])
+    out = wh.spark.createDataFrame([row], schema)
+    wh.append_log("refresh_runs", out)
     if raise_on_check_failure and failed:
         raise qc.QualityGateError(f"run {p['run_id']}: {failed} data-quality checks failed")
     return out
@@ -299,15 +318,18 @@ def _test_name(position):
 
 def backfill(wh: Warehouse, archives: DataFrame, carriers: DataFrame, airports: DataFrame,
              periods: DataFrame | None = None, minimum: int = MIN_RECORDS_PER_FILE,
-             job_id: int = 0) -> DataFrame:
+             job_id: int | None = None) -> DataFrame:
     """Load many periods in one job, as if refreshed month by month in order.
 
     One read of all files; a period with any failing file loads nothing and
-    reports the first failing test over its files.  Loaded periods are
-    appended, periods this job already loaded are skipped on restart, and the
-    marts are rebuilt once at the end.  ``periods`` (year, month) defaults to
+    reports the first failing test over its files.  Loaded periods are landed
+    in the lake and appended, and the marts are rebuilt and checked once at
+    the end; the check log has the results.  A job restarted with its
+    ``job_id`` skips the files it already loaded; without one, every call is a
+    job of its own.  ``periods`` (year, month) defaults to
     every period named by a delivered file.
     """
+    job_id = time.time_ns() if job_id is None else job_id
     d = unpack_delivery(wh, archives, minimum)
     named = d.report.where(F.col("year").isNotNull())
     if periods is not None:
@@ -333,51 +355,44 @@ def backfill(wh: Warehouse, archives: DataFrame, carriers: DataFrame, airports:
     done = wh.read_log("loads", LOAD_LOG_SCHEMA).where(F.col("run_id") == job_id).select("path")
     to_load = (named.join(judged.where(F.col("status") == "loaded").select("year", "month"), ["year", "month"],
                           "left_semi").join(done, "path", "left_anti"))
-    rows = ar.raw_rows_of(ar.records_of(d.records, to_load))
-    wh.append_raw(rows)
-    wh.append_log("loads", to_load.select(
-        F.lit(job_id).cast("long").alias("run_id"), "path", "year", "month",
-        F.col("records").alias("rows_loaded"), F.current_timestamp().alias("loaded_at")))
-    marts = build_marts(wh, wh.raw(), carriers, airports)
+    to_load = wh.materialize(to_load, "backfill-files")
+    records = ar.records_of(d.records, to_load)
+    land(wh, records)
+    wh.append_raw(ar.raw_rows_of(records))
+    wh.append_log("loads", _load_log(to_load, job_id))
+    staged = wh.materialize(st.staged_flights(wh.raw()), "staged")
+    marts = build_marts(wh, wh.raw(), carriers, airports, staged)
     for name in MART_NAMES:
         wh.replace_table(name, marts[name], ["flight_month"])
-    return judged
-
-
-# Most flight months a batch may touch for them to become scan predicates.
-MAX_PRUNING_MONTHS = 400
+    quality_gate(wh, job_id, raise_on_failure=False, staged=staged)
+    appended = to_load.groupBy("year", "month").agg(F.sum("records").alias("_appended"))
+    return judged.join(appended, ["year", "month"], "left").withColumn(
+        "rows_loaded", F.coalesce("_appended", F.lit(0)).cast("long")).select(*BACKFILL_SCHEMA.names)
 
 
 def rows_of_months(raw: DataFrame, months: DataFrame) -> DataFrame:
     """Raw rows whose flight month is one of ``months``.
 
-    A batch touches a handful of months, so they are turned into date-range
-    predicates that reach the Parquet scan and skip row groups of other
-    months; an unexpectedly long list falls back to a broadcast semi join.
+    The first and last month bound the dates that the Parquet scan reads; a
+    semi join picks the months between them.
     """
-    listed = months.limit(MAX_PRUNING_MONTHS + 1).collect()
-    if len(listed) > MAX_PRUNING_MONTHS:
-        return raw.join(lk.size_checked_broadcast(months),
-                        month_trunc(F.col("FlightDate")).eqNullSafe(months["flight_month"]), "left_semi")
-    cond = F.lit(False)
-    for row in listed:
-        first = row["flight_month"]
-        if first is None:
-            cond = cond | F.col("FlightDate").isNull()
-        else:
-            nxt = datetime.date(first.year + first.month // 12, first.month % 12 + 1, 1)
-            cond = cond | ((F.col("FlightDate") >= F.lit(first)) & (F.col("FlightDate") < F.lit(nxt)))
-    return raw.where(cond)
+    first, end, undated = months.agg(F.min("flight_month"), F.add_months(F.max("flight_month"), 1),
+                                      F.count_if(F.col("flight_month").isNull())).first()
+    date = F.col("FlightDate")
+    bounds = (date >= F.lit(first)) & (date < F.lit(end)) if first else F.lit(False)
+    near = raw.where(bounds | date.isNull() if undated else bounds)
+    chosen = lk.size_checked_broadcast(months.select(F.col("flight_month").alias("_month")).distinct())
+    return near.join(chosen, month_trunc(date).eqNullSafe(F.col("_month")), "left_semi")
 
 
 def mart_month_upsert(wh: Warehouse, archives: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
     """Append a batch of usable archives and merge its months into the marts.
 
     Only the flight months the batch touches are recomputed (a month's
-    figures depend only on flights of that month, deduplication included),
-    and only those month partitions are rewritten - plus, in the carrier
-    mart, months whose change column moved because an earlier month did.
-    The result equals a full rebuild.
+    figures depend only on flights of that month, deduplication included).
+    Their old rows give way to the new ones, if any are left, and the carrier
+    mart's change column is brought up to date.  The result equals a full
+    rebuild.
     """
     d = unpack_delivery(wh, archives)
     batch = wh.materialize(ar.raw_rows_of(d.usable_records()), "upsert-batch")
@@ -388,23 +403,11 @@ def mart_month_upsert(wh: Warehouse, archives: DataFrame, carriers: DataFrame, a
     affected_raw = rows_of_months(wh.raw(), touched)
     fresh = build_marts(wh, affected_raw, carriers, airports)
 
-    for name in ("airport_delays", "delay_causes"):
-        wh.overwrite_partitions(name, wh.materialize(fresh[name], f"upsert-{name}"), ["flight_month"])
-
-    old = wh.materialize(wh.table("airline_performance"), "upsert-airline-old")
-    kept = old.join(lk.size_checked_broadcast(touched), old["flight_month"].eqNullSafe(touched["flight_month"]),
-                    "left_anti")
-    merged = mt.with_mom_change(kept.drop("on_time_pct_mom_change").unionByName(
-        fresh["airline_performance"].drop("on_time_pct_mom_change"))).select(*AIRLINE_COLUMNS)
-    merged = wh.materialize(merged, "upsert-airline")
-    key = ["flight_month", "carrier_code", "carrier_name", "carrier_group"]
-    same = [old[k].eqNullSafe(merged[k]) for k in key] + [
-        old["on_time_pct_mom_change"].eqNullSafe(merged["on_time_pct_mom_change"])]
-    cond = same[0]
-    for c in same[1:]:
-        cond = cond & c
-    changed_months = merged.join(old, cond, "left_anti").select("flight_month").unionByName(touched).distinct()
-    rewrite = merged.join(lk.size_checked_broadcast(changed_months),
-                          merged["flight_month"].eqNullSafe(changed_months["flight_month"]), "left_semi")
-    wh.overwrite_partitions("airline_performance", rewrite, ["flight_month"])
+    gone = lk.size_checked_broadcast(touched.select(F.col("flight_month").alias("_month")))
+    for name in MART_NAMES:
+        old = wh.table(name)
+        merged = old.join(gone, old["flight_month"].eqNullSafe(F.col("_month")), "left_anti").unionByName(fresh[name])
+        if name == "airline_performance":
+            merged = mt.with_mom_change(merged.drop("on_time_pct_mom_change")).select(*AIRLINE_COLUMNS)
+        wh.replace_table(name, merged, ["flight_month"])
     return wh.table("airline_performance")

@@ -8,21 +8,22 @@ Layout under one root folder (a shared file system or object store):
 * ``lake/``           landed records, one folder per period
                       (``year=YYYY/month=MM``, zero padded), newest delivery wins.
 * ``tables/<name>/``  marts and dimensions, one immutable version folder per
-                      full rewrite; a catalog view names the current version,
-                      so replacing a table is a single metadata change.
-* ``logs/``           load log and quality-check results, appended.
+                      full rewrite; the version log names the current one, so
+                      replacing a table is a single appended row.
+* ``logs/``           version log, load log and quality-check results, appended.
 * ``stage/``          intermediate results written once and read back, to
                       cut lineage and avoid recomputation.
 """
 
 from __future__ import annotations
 
-import hashlib
+import json
 import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.schemas import RAW_COLUMNS, RAW_SCHEMA
@@ -31,15 +32,12 @@ from tarmac.schemas import RAW_COLUMNS, RAW_SCHEMA
 class Warehouse:
     """Tables of one pipeline deployment under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None,
-                 raw_path: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, raw_path: str | None = None):
         """``raw_path`` points the raw flights table at an existing location
         (read in place) instead of ``<root>/raw``."""
         self.spark = spark
         self.root = root.rstrip("/")
         self._raw_path = raw_path
-        self.database = database or "tarmac_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/catalog'")
 
     # -- locations ---------------------------------------------------------
     @property
@@ -56,9 +54,6 @@ class Warehouse:
     def stage_path(self, label: str) -> str:
         return f"{self.root}/stage/{label}-{uuid.uuid4().hex[:12]}"
 
-    def qualified(self, name: str) -> str:
-        return f"`{self.database}`.`{name}`"
-
     # -- raw flights -------------------------------------------------------
     def raw(self) -> DataFrame:
         """The raw flights table as it stands now (30 columns)."""
@@ -75,15 +70,10 @@ class Warehouse:
         """Append rows (30 raw columns) to the raw table; nothing is deduplicated."""
         rows.select(*RAW_COLUMNS).write.mode("append").partitionBy("year", "month").parquet(self.raw_path)
 
-    def replace_raw_periods(self, rows: DataFrame) -> None:
-        """Replace the raw rows of exactly the load periods present in ``rows``.
-
-        Dynamic partition overwrite: only those periods' folders are
-        rewritten, and only when the job commits.
-        """
-        (rows.select(*RAW_COLUMNS).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "month").parquet(self.raw_path))
+    def replace_raw_period(self, rows: DataFrame, year: int, month: int) -> None:
+        """Make ``rows`` the raw rows of one load period, also if there are none."""
+        rows.select(*RAW_COLUMNS).drop("year", "month").write.mode("overwrite").parquet(
+            f"{self.raw_path}/year={year}/month={month}")
 
     # -- staged intermediates ---------------------------------------------
     def materialize(self, df: DataFrame, label: str) -> DataFrame:
@@ -100,66 +90,49 @@ class Warehouse:
     def replace_table(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Store ``df`` as a new version of table ``name`` and make it current.
 
-        The version is written completely before the catalog view is
-        switched to it, so readers see either the old or the new contents,
-        never a mix or an empty table.  Returns the version folder.
+        The version is written completely before it is entered in the version
+        log under the warehouse root, so readers see either the old or the new
+        contents, and later sessions find the same table.  Returns the version
+        folder.
         """
-        columns = df.columns
-        version = f"{self.root}/tables/{name}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        if partition_by:
-            clustered = df.repartition(self._writers(), *partition_by)
-            clustered.write.mode("errorifexists").partitionBy(*partition_by).parquet(version)
-        else:
-            df.write.mode("errorifexists").parquet(version)
-        self._point(name, version, columns)
+        written = time.time_ns()
+        version = f"{self.root}/tables/{name}/v{written}-{uuid.uuid4().hex[:8]}"
+        writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("errorifexists")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(version)
+        self.append_log("versions", self.spark.createDataFrame(
+            [(name, version, df.schema.json(), written)], VERSION_LOG_SCHEMA).coalesce(1))
         return version
 
-    def _writers(self) -> int:
-        """Tasks writing a partitioned mart or dimension: each partition value
-        goes to one task (one file per value, no tiny-file spray), and the
-        values are spread over a bounded number of tasks."""
-        return max(1, min(64, int(self.spark.conf.get("spark.sql.shuffle.partitions"))))
-
-    def _point(self, name: str, version: str, columns: list[str]) -> None:
-        cols = ", ".join(f"`{c}`" for c in columns)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(name)} "
-            f"TBLPROPERTIES ('tarmac.location' = '{version}') "
-            f"AS SELECT {cols} FROM parquet.`{version}`")
+    def _current(self, name: str) -> Row | None:
+        return self.read_log("versions", VERSION_LOG_SCHEMA).where(F.col("name") == name).orderBy(
+            F.col("written").desc()).first()
 
     def location(self, name: str) -> str | None:
         """Folder of the current version of table ``name`` (None when absent)."""
-        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
-            return None
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)} ('tarmac.location')").collect()
-        return rows[0]["value"] if rows else None
+        current = self._current(name)
+        return current and current["location"]
 
     def table(self, name: str) -> DataFrame:
         """Current contents of table ``name``."""
-        return self.spark.table(f"{self.database}.{name}")
-
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
-        """Rewrite, in the current version of ``name``, only the partitions
-        present in ``df`` (dynamic partition overwrite)."""
-        location = self.location(name)
-        if location is None:
-            self.replace_table(name, df, partition_by)
-            return
-        (df.repartition(self._writers(), *partition_by).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(location))
-        self.spark.catalog.refreshByPath(location)
+        current = self._current(name)
+        if current is None:
+            raise LookupError(f"no table {name} under {self.root}")
+        schema = T.StructType.fromJson(json.loads(current["schema"]))
+        return self.spark.read.schema(schema).parquet(current["location"]).select(*schema.names)
 
     # -- logs --------------------------------------------------------------
     def append_log(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.log_path(name))
 
-    def read_log(self, name: str, schema: T.StructType) -> DataFrame:
+    def read_log(self, name: str, schema: T.StructType | str) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(self.log_path(name))
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
 
+VERSION_LOG_SCHEMA = "name string, location string, schema string, written bigint"
+
 LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("path", T.StringType()),

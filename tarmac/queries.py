@@ -618,37 +618,20 @@ def mart_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
         return stored.select("check_name", "failures", "passed")
 
 
-def _refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The run to refresh: the latest run (by queue time) whose valid period
-    has delivered files that all pass validation, or failing that the latest
-    run whose period has any delivered file."""
-    runs = read_table(spark, tables_dir, "dag_runs")
-    periods = pr.period_filter(runs).where("valid")
-    report = rf.unpack_delivery(_scratch(spark, "refresh-probe"), _archives(spark, tables_dir)).report
-    per_period = (report.where(F.col("year").isNotNull()).groupBy("year", "month")
-                  .agg(F.min((F.col("status") == "loaded").cast("int")).alias("all_pass")))
-    ranked = (periods.join(per_period, ["year", "month"], "inner")
-              .join(runs.select("run_id", "queued_at"), "run_id")
-              .orderBy(F.col("all_pass").desc(), F.col("queued_at").desc(), F.col("run_id").desc())
-              .select("run_id").limit(1))
-    return runs.join(ranked, "run_id", "left_semi")
-
-
-def monthly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh the period of the latest run whose delivered files pass validation.
-
-    The job raises when files fail validation (nothing written) or when the
-    data-quality checks fail after the marts are replaced; in the latter case
-    its logged run summary, with ``checks_failed``, is returned.
+def monthly_refresh(spark: SparkSession, tables_dir: str, minimum: int = MIN_RECORDS_PER_FILE) -> DataFrame:
+    """Refresh the period of the latest run that has delivered files.
+
+    The job raises when files fail validation, before it writes anything.  Its
+    run record is returned whether or not the data-quality checks pass.
     """
     wh = _scratch(spark, "refresh", tables_dir)
-    run = _refresh_run(spark, tables_dir)
-    try:
-        return rf.monthly_refresh(wh, _archives(spark, tables_dir), run, read_carriers(spark, tables_dir),
-                                  read_airports(spark, tables_dir))
-    except qc.QualityGateError:
-        run_id = run.first()["run_id"]
-        return spark.read.parquet(wh.log_path("refresh_runs")).where(F.col("run_id") == run_id)
+    archives = read_table(spark, tables_dir, "refresh_archives")
+    runs = read_table(spark, tables_dir, "dag_runs")
+    year, month = pr.archive_period("path")
+    delivered = archives.select(year.alias("year"), month.alias("month")).distinct()
+    latest = pr.period_filter(runs).where("valid").join(delivered, ["year", "month"], "left_semi").agg(F.max("run_id")).first()[0]
+    return rf.monthly_refresh(wh, archives, runs.where(F.col("run_id") == latest), read_carriers(spark, tables_dir),
+                              read_airports(spark, tables_dir), minimum, raise_on_check_failure=False)
 
 
 def backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

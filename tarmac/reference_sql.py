@@ -593,7 +593,7 @@ LATE_ARRIVALS_SQL = """
 SELECT date_trunc('month', FlightDate)::DATE AS flight_month,
   CAST((year * 12 + month) - (year(FlightDate) * 12 + month(FlightDate)) AS INTEGER) AS periods_late,
   count(*) AS rows
-FROM ontime_rows WHERE FlightDate IS NOT NULL GROUP BY ALL"""
+FROM ontime_rows GROUP BY ALL"""
 
 CORRECTED_REPORTS_SQL = """WITH
 typed_loads AS (

@@ -39,22 +39,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-# Upper bound on shuffle partitions: beyond it, map-output bookkeeping on
-# the driver grows faster than the partitions shrink.
-MAX_SHUFFLE_PARTITIONS = 100_000
-
-
-def sizing_conf(fact_bytes: int, total_cores: int, target_partition_bytes: int = 512 << 20) -> dict:
+def sizing_conf(fact_bytes: int, total_cores: int, target_partition_bytes: int = 512 << 20,
+                max_partitions: int | None = None) -> dict:
     """Shuffle and scan settings for a cluster reading ``fact_bytes`` of raw flights.
 
     The one large shuffle (deduplication) starts with enough partitions for
     each to hold about ``target_partition_bytes`` - sort buffers spill in a
-    few runs at most - with at least two per core and at most
-    ``MAX_SHUFFLE_PARTITIONS``; adaptive execution then coalesces the small
+    few runs at most - with at least two per core.  ``max_partitions`` may bound
+    them, which makes each larger; adaptive execution then coalesces the small
     post-aggregation stages.  Scan splits are sized the same way.
     """
     wanted = -(-fact_bytes // target_partition_bytes)
-    partitions = min(MAX_SHUFFLE_PARTITIONS, max(2 * total_cores, wanted))
+    partitions = max(2 * total_cores, wanted)
+    if max_partitions is not None:
+        partitions = min(partitions, max_partitions)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),

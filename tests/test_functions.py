@@ -86,15 +86,16 @@ def test_partition_path(spark):
         ["year=2023/month=05", "year=2019/month=12"]
 
 
-def test_sizing_conf_scales_with_the_table_and_stays_bounded():
-    from tarmac.session import MAX_SHUFFLE_PARTITIONS, sizing_conf
+def test_sizing_conf_scales_with_the_table():
+    from tarmac.session import sizing_conf
 
     small = sizing_conf(10 << 20, 8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     mid = sizing_conf(1 << 40, 800)
     assert int(mid["spark.sql.shuffle.partitions"]) == 2048
     huge = sizing_conf(100 << 40, 8000)
-    assert int(huge["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    assert int(huge["spark.sql.shuffle.partitions"]) == 204_800
+    assert sizing_conf(100 << 40, 8000, max_partitions=50_000)["spark.sql.shuffle.partitions"] == "50000"
 
 
 def test_round_half_away_matches_exact_decimal_rounding(spark):

@@ -72,7 +72,7 @@ def test_landing_ingest_loads_only_files_that_pass(spark, sf001, archives):
 
 def test_backfill_equals_month_by_month(spark, sf001, dims, archives):
     one = fresh(spark, sf001, "backfill")
-    periods = rf.backfill(one, archives, *dims, minimum=MINIMUM).collect()
+    periods = rf.backfill(one, archives, *dims, minimum=MINIMUM, job_id=11).collect()
     loaded = sorted((r.year, r.month) for r in periods if r.status == "loaded")
     assert loaded
     many = fresh(spark, sf001, "monthly")
@@ -85,7 +85,7 @@ def test_backfill_equals_month_by_month(spark, sf001, dims, archives):
     assert marts_of(one) == marts_of(many)
     # A restarted backfill skips what it already loaded.
     rows = one.raw().count()
-    rf.backfill(one, archives, *dims, minimum=MINIMUM)
+    rf.backfill(one, archives, *dims, minimum=MINIMUM, job_id=11)
     assert one.raw().count() == rows
 
 
