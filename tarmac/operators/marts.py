@@ -65,9 +65,14 @@ def flight_cube(enriched: DataFrame, keys=CUBE_KEYS) -> DataFrame:
 
 
 def roll_up(cube: DataFrame, keys) -> DataFrame:
-    """Re-aggregate a cube to coarser keys; sums of NULL-only groups stay NULL."""
-    aggs = [F.sum(m).alias(m) for m in MEASURES]
-    return cube.groupBy(*keys).agg(*aggs)
+    """Re-aggregate a cube to coarser keys; sums of NULL-only groups stay NULL, counts of nothing are 0."""
+    counts = [F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in COUNT_MEASURES]
+    return cube.groupBy(*keys).agg(*counts, *[F.sum(m).alias(m) for m in SUM_MEASURES])
+
+
+def measures_by(flights: DataFrame, keys) -> DataFrame:
+    """Additive measures per ``keys`` of enriched flights, or of a cube already made from them."""
+    return roll_up(flights, keys) if "n_rows" in flights.columns else flight_cube(flights, keys)
 
 
 def mean_delay(m_sum="delayed_dep_delay_sum", m_n="n_delayed") -> Column:

@@ -2,6 +2,7 @@
 
 Across months, rates are recomputed from summed counts and means from the
 summed delay minutes of all delayed flights: a percentage is never averaged.
+Where a function takes ``enriched`` flights, it also takes a flight cube.
 """
 
 from __future__ import annotations
@@ -10,14 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import dominant_cause, pct, round_half_away
-from tarmac.operators.marts import flight_cube, mean_delay
+from tarmac.operators.marts import mean_delay, measures_by
 from tarmac.operators.sequence import rank_desc
 from tarmac.schemas import AIRPORT_COLUMNS, CAUSES
 
 
 def executive_kpis(enriched: DataFrame) -> DataFrame:
     """One row: flights, on-time rate, mean delay and cancellation rate."""
-    m = flight_cube(enriched, [])
+    m = measures_by(enriched, [])
     return m.select(
         F.col("n_rows").alias("total_flights"),
         round_half_away(pct("n_on_time", "n_rows"), 1).alias("on_time_pct"),
@@ -36,7 +37,7 @@ def on_time_trend(airline: DataFrame, carriers: list[str] | None = None) -> Data
 
 def carrier_ranking(enriched: DataFrame) -> DataFrame:
     """Carriers ranked by whole-history on-time rate; ties share a rank."""
-    m = flight_cube(enriched, ["carrier_code", "carrier_name", "carrier_group"])
+    m = measures_by(enriched, ["carrier_code", "carrier_name", "carrier_group"])
     scored = m.select(
         "carrier_code", "carrier_name", "carrier_group",
         F.col("n_rows").alias("total_flights"),
@@ -101,10 +102,9 @@ def worst_airports(enriched: DataFrame, k: int = 10) -> DataFrame:
     Planned as a take-ordered: each task keeps its own top k, so only k rows
     per task reach the final merge.
     """
-    delayed = enriched.where(F.col("is_delayed") & F.col("origin_airport_code").isNotNull())
-    per_airport = delayed.groupBy("origin_airport_code").agg(
-        F.count(F.lit(1)).alias("delayed_departures"),
-        F.avg("dep_delay_min").alias("_mean"))
+    m = measures_by(enriched, ["origin_airport_code"])
+    per_airport = m.where((F.col("n_delayed") > 0) & F.col("origin_airport_code").isNotNull()).select(
+        "origin_airport_code", F.col("n_delayed").alias("delayed_departures"), mean_delay().alias("_mean"))
     top = per_airport.orderBy(F.col("_mean").desc(), F.col("origin_airport_code").asc()).limit(k)
     # At most k rows remain, so ordering them in one task is bounded by k.
     w = Window.orderBy(F.col("_mean").desc(), F.col("origin_airport_code").asc())
@@ -118,7 +118,7 @@ def worst_airports(enriched: DataFrame, k: int = 10) -> DataFrame:
 def airport_summary(enriched: DataFrame) -> DataFrame:
     """Whole-history figures per origin airport with its dominant cause."""
     keys = ["origin_airport_code", "origin_airport_name", "origin_city", "origin_state"]
-    m = flight_cube(enriched, keys)
+    m = measures_by(enriched, keys)
     return m.select(
         *keys,
         F.col("n_rows").alias("total_departures"),
@@ -153,7 +153,7 @@ def load_kpis(raw: DataFrame, enriched: DataFrame, dag_runs: DataFrame) -> DataF
     """
     loads = raw.agg(F.count_distinct(F.struct("year", "month")).alias("months_loaded"),
                     F.count(F.lit(1)).alias("total_rows"))
-    rate = flight_cube(enriched, []).select(
+    rate = measures_by(enriched, []).select(
         round_half_away(pct("n_on_time", "n_rows"), 1).alias("on_time_pct"))
     last = dag_runs.agg(F.max(F.when(F.col("state") == "success", F.col("end_date"))).alias("last_updated"))
     stacked = loads.unionByName(rate, allowMissingColumns=True).unionByName(last, allowMissingColumns=True)

@@ -87,21 +87,24 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(path)
 
     # -- replaceable tables ------------------------------------------------
-    def replace_table(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Store ``df`` as a new version of table ``name`` and make it current.
+    def replace_table(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        """Store ``df`` as the contents of table ``name``, see ``replace_tables``."""
+        self.replace_tables({name: df}, partition_by)
 
-        The version is written completely before it is entered in the version
-        log under the warehouse root, so readers see either the old or the new
-        contents, and later sessions find the same table.  Returns the version
-        folder.
+    def replace_tables(self, tables: dict[str, DataFrame], partition_by: list[str] | None = None) -> None:
+        """Store new versions of some tables and make them current together.
+
+        All versions are written completely before one file enters them in the
+        version log under the warehouse root.  So readers see either the old
+        set or the new one, and later sessions find the same tables.
         """
-        written = time.time_ns()
-        version = f"{self.root}/tables/{name}/v{written}-{uuid.uuid4().hex[:8]}"
-        writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("errorifexists")
-        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(version)
-        self.append_log("versions", self.spark.createDataFrame(
-            [(name, version, df.schema.json(), written)], VERSION_LOG_SCHEMA).coalesce(1))
-        return version
+        written, entries = time.time_ns(), []
+        for name, df in tables.items():
+            version = f"{self.root}/tables/{name}/v{written}-{uuid.uuid4().hex[:8]}"
+            writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("errorifexists")
+            (writer.partitionBy(*partition_by) if partition_by else writer).parquet(version)
+            entries.append((name, version, df.schema.json(), written))
+        self.append_log("versions", self.spark.createDataFrame(entries, VERSION_LOG_SCHEMA).coalesce(1))
 
     def _current(self, name: str) -> Row | None:
         return self.read_log("versions", VERSION_LOG_SCHEMA).where(F.col("name") == name).orderBy(

@@ -15,12 +15,16 @@ from tarmac.operators import lookup as lk
 from tarmac.operators import marts as mt
 from tarmac.operators import periods as pr
 from tarmac.operators import quality as qc
+from tarmac.operators import reliability as rl
+from tarmac.operators import risk
+from tarmac.operators import rotations as ro
 from tarmac.operators import staging as st
 from tarmac.operators.sequence import number_rows
 from tarmac.plans import dashboard as db
+from tarmac.plans import publish as pb
 from tarmac.plans import refresh as rf
 from tarmac.plans.warehouse import Warehouse
-from tarmac.schemas import AIRPORT_KEYS, CAUSES, MIN_RECORDS_PER_FILE, REQUIRED_COLUMNS
+from tarmac.schemas import AIRPORT_KEYS, CAUSES, FLIGHT_IDENTITY, MIN_RECORDS_PER_FILE, REQUIRED_COLUMNS
 from tarmac.session import new_run_dir
 from tarmac.sources import archives as ar
 from tarmac.sources.tables import read_airports, read_carriers, read_raw, read_table, table_path
@@ -416,6 +420,39 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return db.late_arrivals(read_raw(spark, tables_dir))
 
 
+def route_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, cancellations, typical and bad-day arrival delay of each directed route."""
+    return rl.route_performance(_staged(spark, tables_dir))
+
+
+def cancellation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancelled flights per month, carrier and decoded reason."""
+    return rl.cancellation_reasons(_staged(spark, tables_dir))
+
+
+def mart_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carrier months whose figures late and corrected reports have changed since they were first published."""
+    published = lk.enriched_flights(st.staged_flights(rl.arrived_in_time(read_raw(spark, tables_dir))),
+                                    read_carriers(spark, tables_dir), read_airports(spark, tables_dir))
+    return rl.mart_restatements(_enriched(spark, tables_dir), published)
+
+
+def tail_rotations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The legs of each aircraft's day in order, with suspected aircraft swaps."""
+    return ro.tail_rotations(st.staged_flights(read_table(spark, tables_dir, "rotation_rows")))
+
+
+def delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chains of late-aircraft delays, traced back to the leg and cause that started them."""
+    return ro.delay_propagation(st.staged_flights(read_table(spark, tables_dir, "rotation_rows")))
+
+
+def delay_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each flight of the latest twelve months is to leave late, learned from all earlier ones."""
+    flights = _staged(spark, tables_dir).select(*FLIGHT_IDENTITY, "is_cancelled", "is_delayed")
+    return risk.delay_risk(_scratch(spark, "risk").materialize(flights, "flights"))
+
+
 def load_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods loaded, raw rows, on-time rate and time of the last successful refresh."""
     return db.load_kpis(read_raw(spark, tables_dir), _enriched(spark, tables_dir),
@@ -647,3 +684,17 @@ def mart_month_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     carriers, airports = read_carriers(spark, tables_dir), read_airports(spark, tables_dir)
     rf.rebuild_marts(wh, carriers, airports)
     return rf.mart_month_upsert(wh, _archives(spark, tables_dir), carriers, airports)
+
+
+def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load period: files delivered, rows logged as loaded and rows held, where they disagree."""
+    wh = _scratch(spark, "audit", tables_dir, writes_raw=False)
+    return pb.load_audit(wh, _archives(spark, tables_dir), read_table(spark, tables_dir, "dag_runs"),
+                         read_table(spark, tables_dir, "task_runs"))
+
+
+def dashboard_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the tables behind all four report pages together; rows per dataset."""
+    wh = _scratch(spark, "dashboard", tables_dir, writes_raw=False)
+    return pb.dashboard_publish(wh, read_carriers(spark, tables_dir), read_airports(spark, tables_dir),
+                                read_table(spark, tables_dir, "dag_runs"), read_table(spark, tables_dir, "task_runs"))

@@ -613,3 +613,91 @@ SELECT """ + ", ".join(_IDENTITY) + """, CAST(version AS INTEGER) AS version,
   CAST(first_load // 100 AS INTEGER) AS first_year, CAST(first_load % 100 AS INTEGER) AS first_month,
   copies, version = 1 AS kept
 FROM ranked WHERE n_versions > 1"""
+
+ROUTE_PERFORMANCE_SQL = "WITH " + STAGED_CTE + f""",
+flown AS (
+  SELECT origin_airport_code o, dest_airport_code d, arr_delay_min a,
+    row_number() OVER (PARTITION BY origin_airport_code, dest_airport_code ORDER BY arr_delay_min) AS k,
+    count(*) OVER (PARTITION BY origin_airport_code, dest_airport_code) AS n
+  FROM staged WHERE NOT is_cancelled AND arr_delay_min IS NOT NULL
+),
+delays AS (
+  SELECT o, d, {_r("avg(a)", 1)} AS mean, min(a) FILTER (WHERE k * 10 >= n * 5) AS p50, min(a) FILTER (WHERE k * 10 >= n * 9) AS p90
+  FROM flown GROUP BY o, d
+),
+volume AS (
+  SELECT origin_airport_code, dest_airport_code, count(*) AS total_flights,
+    count(*) FILTER (WHERE is_cancelled) AS cancelled_flights
+  FROM staged GROUP BY ALL
+)
+SELECT v.*, mean AS avg_arr_delay_min, p50 AS median_arr_delay_min, p90 AS p90_arr_delay_min
+FROM volume v LEFT JOIN delays ON o IS NOT DISTINCT FROM origin_airport_code AND d IS NOT DISTINCT FROM dest_airport_code"""
+
+CANCELLATION_REASONS_SQL = "WITH " + STAGED_CTE + f""",
+counted AS (
+  SELECT date_trunc('month', flight_date)::DATE AS flight_month, carrier_code,
+    CASE cancellation_code WHEN 'A' THEN 'Carrier' WHEN 'B' THEN 'Weather' WHEN 'C' THEN 'National Air System'
+      WHEN 'D' THEN 'Security' END AS reason,
+    count(*) AS cancelled_flights
+  FROM staged WHERE is_cancelled GROUP BY ALL
+),
+shared AS (SELECT *, sum(cancelled_flights) OVER (PARTITION BY flight_month, carrier_code) AS total FROM counted)
+SELECT flight_month, carrier_code, reason, cancelled_flights,
+  {_r(_pct("cancelled_flights", "total"), 1)} AS share_pct FROM shared"""
+
+_ROTATION_CTE = STAGED_CTE.replace("FROM ontime_rows", "FROM rotation_rows") + """,
+numbered AS (
+  SELECT *, row_number() OVER w AS leg_number, lag(dest_airport_code) OVER w AS previous_dest,
+    lag(arr_delay_min) OVER w AS previous_arr_delay_min
+  FROM staged WHERE NOT is_cancelled AND flight_date IS NOT NULL AND tail_number <> ''
+  WINDOW w AS (PARTITION BY tail_number, flight_date ORDER BY scheduled_dep_time NULLS LAST, carrier_code NULLS LAST,
+    flight_number NULLS LAST, origin_airport_code NULLS LAST, dest_airport_code NULLS LAST)
+),
+linked AS (
+  SELECT *, CASE WHEN leg_number > 1 THEN coalesce(previous_dest = origin_airport_code, false) END AS connected
+  FROM numbered
+)"""
+
+TAIL_ROTATIONS_SQL = "WITH " + _ROTATION_CTE + """
+SELECT tail_number, flight_date, leg_number, carrier_code, flight_number, origin_airport_code, dest_airport_code,
+  scheduled_dep_time, dep_delay_min, arr_delay_min, late_aircraft_delay_min, previous_dest, previous_arr_delay_min,
+  connected, CASE WHEN leg_number > 1 THEN coalesce(late_aircraft_delay_min, 0) > 0
+    AND (NOT connected OR coalesce(previous_arr_delay_min, 0) <= 0) END AS swap_suspected
+FROM linked"""
+
+DELAY_PROPAGATION_SQL = "WITH " + _ROTATION_CTE + """,
+marked AS (
+  SELECT *, coalesce(late_aircraft_delay_min > 0 AND connected AND previous_arr_delay_min > 0, false) AS inherits,
+    greatest(coalesce(late_aircraft_delay_min, 0), coalesce(carrier_delay_min, 0), coalesce(weather_delay_min, 0),
+      coalesce(nas_delay_min, 0), coalesce(security_delay_min, 0)) AS most
+  FROM linked
+),
+chained AS (
+  SELECT r.tail_number, r.flight_date, r.leg_number AS root_leg, r.carrier_code, r.flight_number,
+    r.origin_airport_code, r.arr_delay_min AS root_arr_delay_min,
+    CASE WHEN r.most <= 0 THEN NULL WHEN r.late_aircraft_delay_min = r.most THEN 'Late aircraft'
+      WHEN r.carrier_delay_min = r.most THEN 'Carrier' WHEN r.weather_delay_min = r.most THEN 'Weather'
+      WHEN r.nas_delay_min = r.most THEN 'NAS / ATC' ELSE 'Security' END AS root_cause,
+    l.late_aircraft_delay_min AS passed
+  FROM marked l JOIN marked r ON r.tail_number = l.tail_number AND r.flight_date = l.flight_date
+    AND r.leg_number = (SELECT max(m.leg_number) FROM marked m WHERE m.tail_number = l.tail_number
+      AND m.flight_date = l.flight_date AND m.leg_number < l.leg_number AND NOT m.inherits)
+  WHERE l.inherits
+)
+SELECT * EXCLUDE (passed), count(*) AS affected_legs, sum(passed) AS passed_on_min FROM chained GROUP BY ALL"""
+
+_PUBLISHED_CTE = _AIRLINE_CTE.replace("FROM ontime_rows", """FROM (SELECT * FROM ontime_rows
+    WHERE year * 12 + month <= year(FlightDate) * 12 + month(FlightDate))""")
+
+MART_RESTATEMENTS_SQL = f"""WITH present AS (WITH {_AIRLINE_CTE} SELECT * FROM airline_performance),
+published AS (WITH {_PUBLISHED_CTE} SELECT * FROM airline_performance)
+SELECT c.flight_month, c.carrier_code, c.carrier_name, c.carrier_group,
+  coalesce(p.total_flights, 0) AS published_flights, c.total_flights AS current_flights,
+  p.on_time_pct AS published_on_time_pct, c.on_time_pct AS current_on_time_pct,
+  {_r("c.on_time_pct - p.on_time_pct", 1)} AS on_time_pct_change
+FROM present c LEFT JOIN published p ON c.flight_month = p.flight_month
+  AND c.carrier_code IS NOT DISTINCT FROM p.carrier_code AND c.carrier_name IS NOT DISTINCT FROM p.carrier_name
+  AND c.carrier_group IS NOT DISTINCT FROM p.carrier_group
+WHERE c.flight_month IS NOT NULL AND (p.total_flights IS NULL OR p.total_flights <> c.total_flights
+  OR p.cancelled_flights <> c.cancelled_flights OR p.delayed_flights <> c.delayed_flights
+  OR p.on_time_flights <> c.on_time_flights)"""

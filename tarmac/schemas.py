@@ -86,9 +86,11 @@ TASK_RUNS_SCHEMA = T.StructType([
 
 TABLE_SCHEMAS = {
     "ontime_rows": RAW_SCHEMA,
+    "rotation_rows": RAW_SCHEMA,
     "carriers": CARRIERS_SCHEMA,
     "airports": AIRPORTS_SCHEMA,
     "month_archives": ARCHIVES_SCHEMA,
+    "refresh_archives": ARCHIVES_SCHEMA,
     "dag_runs": DAG_RUNS_SCHEMA,
     "task_runs": TASK_RUNS_SCHEMA,
 }
