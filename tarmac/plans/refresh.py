@@ -28,7 +28,6 @@ from tarmac.schemas import (
     AIRPORTS_SCHEMA,
     CARRIERS_SCHEMA,
     MIN_RECORDS_PER_FILE,
-    RAW_COLUMNS,
     REQUIRED_COLUMNS,
 )
 from tarmac.sources import archives as ar
@@ -195,8 +194,7 @@ def staging_view(wh: Warehouse, name: str = "staged_flights") -> DataFrame:
     again: rows appended later appear without rebuilding anything, and no
     copy of staged rows is stored.
     """
-    source = f"(SELECT {', '.join(RAW_COLUMNS)} FROM parquet.`{wh.raw_path}`)"
-    wh.spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` AS {st.staging_sql(source)}")
+    wh.spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` AS {st.staging_sql(f'({wh.raw_sql()})')}")
     return wh.spark.table(name)
 
 
@@ -265,7 +263,7 @@ def monthly_refresh(wh: Warehouse, archives: DataFrame, run: DataFrame, carriers
     period_records = wh.materialize(ar.records_of(d.records, d.report), "period-records")
     land(wh, period_records)
     pending = d.report.join(_already_loaded(wh, p["run_id"]), "path", "left_anti")
-    wh.append_raw(ar.raw_rows_of(ar.records_of(period_records, pending)))
+    wh.append_raw(ar.raw_rows_of(ar.records_of(period_records, pending)), p["run_id"])
     wh.append_log("loads", _load_log(pending, p["run_id"]))
 
     staged = wh.materialize(st.staged_flights(wh.raw()), "staged")
@@ -358,7 +356,7 @@ def backfill(wh: Warehouse, archives: DataFrame, carriers: DataFrame, airports:
     to_load = wh.materialize(to_load, "backfill-files")
     records = ar.records_of(d.records, to_load)
     land(wh, records)
-    wh.append_raw(ar.raw_rows_of(records))
+    wh.append_raw(ar.raw_rows_of(records), job_id)
     wh.append_log("loads", _load_log(to_load, job_id))
     staged = wh.materialize(st.staged_flights(wh.raw()), "staged")
     marts = build_marts(wh, wh.raw(), carriers, airports, staged)

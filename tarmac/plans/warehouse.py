@@ -3,8 +3,8 @@
 Layout under one root folder (a shared file system or object store):
 
 * ``raw/``            the raw flights table: Parquet partitioned by the load
-                      period (``year=``/``month=``), appended to, never rewritten
-                      except one period at a time.
+                      period (``year=``/``month=``) and the load, appended to, never
+                      rewritten except one period at a time.
 * ``lake/``           landed records, one folder per period
                       (``year=YYYY/month=MM``, zero padded), newest delivery wins.
 * ``tables/<name>/``  marts and dimensions, one immutable version folder per
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.operators.lookup import size_checked_broadcast
 from tarmac.schemas import RAW_COLUMNS, RAW_SCHEMA
 
 
@@ -33,16 +34,16 @@ class Warehouse:
     """Tables of one pipeline deployment under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, raw_path: str | None = None):
-        """``raw_path`` points the raw flights table at an existing location
-        (read in place) instead of ``<root>/raw``."""
+        """``raw_path`` names raw flights kept elsewhere.  They are read in
+        place and never written; what this warehouse loads is added to them."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._raw_path = raw_path
+        self._given_path = raw_path
 
     # -- locations ---------------------------------------------------------
     @property
-    def raw_path(self) -> str:
-        return self._raw_path or f"{self.root}/raw"
+    def loads_path(self) -> str:
+        return f"{self.root}/raw"
 
     @property
     def lake_path(self) -> str:
@@ -57,23 +58,57 @@ class Warehouse:
     # -- raw flights -------------------------------------------------------
     def raw(self) -> DataFrame:
         """The raw flights table as it stands now (30 columns)."""
-        return self.spark.read.schema(RAW_SCHEMA).parquet(self.raw_path).select(*RAW_COLUMNS)
+        loaded = self.loads().select(*RAW_COLUMNS)
+        if self._given_path is None:
+            return loaded
+        given = self.spark.read.schema(RAW_SCHEMA).parquet(self._given_path).select(*RAW_COLUMNS)
+        replaced = size_checked_broadcast(self.read_log("replaced_periods", "year int, month int").distinct())
+        return given.join(replaced, ["year", "month"], "left_anti").select(*RAW_COLUMNS).unionAll(loaded)
+
+    def loads(self) -> DataFrame:
+        """Rows that this warehouse has loaded, with the ``path`` of their file and their ``load_id``."""
+        try:
+            return self.spark.read.schema(LOADS_SCHEMA).parquet(self.loads_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], LOADS_SCHEMA)
+
+    def raw_sql(self) -> str:
+        """SQL text of the raw table that lists its folders again whenever it is read."""
+        columns = ", ".join(RAW_COLUMNS)
+        # SQL takes the columns of a folder from its files, so there must be one.
+        no_rows = self.spark.createDataFrame([], LOADS_SCHEMA).drop("year", "month", "load_id")
+        no_rows.write.mode("ignore").parquet(f"{self.loads_path}/year=0/month=0/load_id=none")
+        loaded = f"SELECT {columns} FROM parquet.`{self.loads_path}`"
+        if self._given_path is None:
+            return loaded
+        self.append_log("replaced_periods", self.spark.createDataFrame([], "year int, month int"))
+        return (f"SELECT {columns} FROM parquet.`{self._given_path}` g LEFT ANTI JOIN "
+                f"parquet.`{self.log_path('replaced_periods')}` r USING (year, month) UNION ALL {loaded}")
 
     def create_raw(self, rows: DataFrame | None = None) -> None:
         """Create the raw table, empty or holding ``rows`` (e.g. an existing
         raw table brought under this warehouse)."""
-        if rows is None:
-            rows = self.spark.createDataFrame([], RAW_SCHEMA)
-        rows.select(*RAW_COLUMNS).write.mode("errorifexists").partitionBy("year", "month").parquet(self.raw_path)
+        self.append_raw(self.spark.createDataFrame([], RAW_SCHEMA) if rows is None else rows, "created")
 
-    def append_raw(self, rows: DataFrame) -> None:
-        """Append rows (30 raw columns) to the raw table; nothing is deduplicated."""
-        rows.select(*RAW_COLUMNS).write.mode("append").partitionBy("year", "month").parquet(self.raw_path)
+    def append_raw(self, rows: DataFrame, job: str | int | None = None) -> None:
+        """Append rows (30 raw columns and the ``path`` of their file, if any); nothing is deduplicated.
+
+        Each file's rows lie in a folder named for the job and the file.  A
+        job that is run again under the same name replaces what its earlier
+        attempt loaded from a file; without a name, every call adds rows.
+        """
+        path = F.col("path") if "path" in rows.columns else F.lit(None).cast("string")
+        load_id = F.concat(F.lit(f"{uuid.uuid4().hex if job is None else job}-"), F.hex(F.xxhash64(path)))
+        (rows.select(path.alias("path"), *RAW_COLUMNS, load_id.alias("load_id")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month", "load_id").parquet(self.loads_path))
 
     def replace_raw_period(self, rows: DataFrame, year: int, month: int) -> None:
         """Make ``rows`` the raw rows of one load period, also if there are none."""
-        rows.select(*RAW_COLUMNS).drop("year", "month").write.mode("overwrite").parquet(
-            f"{self.raw_path}/year={year}/month={month}")
+        (rows.select("path", *RAW_COLUMNS).drop("year", "month").withColumn("load_id", F.lit("replaced"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("load_id")
+         .parquet(f"{self.loads_path}/year={year}/month={month}"))
+        if self._given_path is not None:
+            self.append_log("replaced_periods", self.spark.createDataFrame([(year, month)], "year int, month int"))
 
     # -- staged intermediates ---------------------------------------------
     def materialize(self, df: DataFrame, label: str) -> DataFrame:
@@ -134,6 +169,8 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
 
 
+LOADS_SCHEMA = T.StructType([T.StructField("path", T.StringType()), *RAW_SCHEMA.fields, T.StructField("load_id", T.StringType())])
+
 VERSION_LOG_SCHEMA = "name string, location string, schema string, written bigint"
 
 LOAD_LOG_SCHEMA = T.StructType([

@@ -28,6 +28,7 @@ from tarmac.schemas import AIRPORT_KEYS, CAUSES, FLIGHT_IDENTITY, MIN_RECORDS_PE
 from tarmac.session import new_run_dir
 from tarmac.sources import archives as ar
 from tarmac.sources.tables import read_airports, read_carriers, read_raw, read_table, table_path
+from tarmac.streaming.landing import delivered_files, ingested_records, start_landing_stream
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -537,21 +538,10 @@ def _archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "month_archives")
 
 
-def _scratch(spark: SparkSession, label: str, tables_dir: str | None = None,
-             writes_raw: bool = True) -> Warehouse:
-    """A fresh warehouse under the shared folder.
-
-    With ``tables_dir``, its raw table is that folder's raw flights table:
-    copied in when the job appends to or replaces raw rows, read in place
-    when the job only reads them.
-    """
-    root = new_run_dir(spark, label)
-    if tables_dir is not None and not writes_raw:
-        return Warehouse(spark, root, raw_path=table_path(tables_dir, "ontime_rows"))
-    wh = Warehouse(spark, root)
-    if tables_dir is not None:
-        wh.create_raw(read_raw(spark, tables_dir))
-    return wh
+def _scratch(spark: SparkSession, label: str, tables_dir: str | None = None) -> Warehouse:
+    """A fresh warehouse under the shared folder; with ``tables_dir``, its raw
+    table starts from that folder's raw flights, read in place."""
+    return Warehouse(spark, new_run_dir(spark, label), tables_dir and table_path(tables_dir, "ontime_rows"))
 
 
 def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -619,9 +609,17 @@ def raw_month_replace(spark: SparkSession, tables_dir: str, path: str | None = N
     return rf.raw_month_replace(wh, archives, path)
 
 
+def landing_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take the delivered archives as a stream, load the usable ones into raw flights and return their records."""
+    wh = _scratch(spark, "stream", tables_dir)
+    files = delivered_files(spark, table_path(tables_dir, "month_archives"))
+    start_landing_stream(files, wh, f"{wh.root}/checkpoint").awaitTermination()
+    return ingested_records(wh)
+
+
 def rebuild_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild and replace the three marts from the whole raw table."""
-    wh = _scratch(spark, "rebuild", tables_dir, writes_raw=False)
+    wh = _scratch(spark, "rebuild", tables_dir)
     return rf.rebuild_marts(wh, read_carriers(spark, tables_dir), read_airports(spark, tables_dir))
 
 
@@ -641,12 +639,12 @@ def mart_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staging_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged flights read through the named view over the raw table."""
-    return rf.staging_view(_scratch(spark, "staging-view", tables_dir, writes_raw=False))
+    return rf.staging_view(_scratch(spark, "staging-view", tables_dir))
 
 
 def mart_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine declared checks after a rebuild, as logged before the verdict."""
-    wh = _scratch(spark, "gate", tables_dir, writes_raw=False)
+    wh = _scratch(spark, "gate", tables_dir)
     rf.rebuild_marts(wh, read_carriers(spark, tables_dir), read_airports(spark, tables_dir))
     try:
         return rf.quality_gate(wh)
@@ -688,13 +686,13 @@ def mart_month_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load period: files delivered, rows logged as loaded and rows held, where they disagree."""
-    wh = _scratch(spark, "audit", tables_dir, writes_raw=False)
+    wh = _scratch(spark, "audit", tables_dir)
     return pb.load_audit(wh, _archives(spark, tables_dir), read_table(spark, tables_dir, "dag_runs"),
                          read_table(spark, tables_dir, "task_runs"))
 
 
 def dashboard_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the tables behind all four report pages together; rows per dataset."""
-    wh = _scratch(spark, "dashboard", tables_dir, writes_raw=False)
+    wh = _scratch(spark, "dashboard", tables_dir)
     return pb.dashboard_publish(wh, read_carriers(spark, tables_dir), read_airports(spark, tables_dir),
                                 read_table(spark, tables_dir, "dag_runs"), read_table(spark, tables_dir, "task_runs"))

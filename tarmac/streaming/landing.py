@@ -1,12 +1,11 @@
-"""Continuous ingestion of archives as they arrive in the landing folder.
-
-A file stream over the landing folder hands each micro-batch of new archives
-to the same unpack-and-judge step the batch jobs use.  Progress (which files
-were taken) lives in the stream's checkpoint, and every batch writes its
-output under its own batch id with a partition overwrite, so a batch that is
-replayed after a crash replaces its earlier partial output: each archive
-lands exactly once, even across stops and restarts.  A second path with the
-same bytes is a new file and lands again.
+"""Continuous ingestion of archives as they arrive, exactly once per file.
+
+A stream over a landing folder, or over a growing table of delivered files,
+hands each micro-batch of new archives to the same unpack-and-judge step the
+batch jobs use, and appends the usable ones to the raw flights table.  Which
+files were taken is kept in the stream's checkpoint.  A batch that is replayed
+after a crash replaces what its earlier attempt loaded from the same files.  A
+second path with the same bytes is a new file and lands again.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.plans.refresh import unpack_delivery
 from tarmac.plans.warehouse import Warehouse
-from tarmac.schemas import REQUIRED_COLUMNS
+from tarmac.schemas import ARCHIVES_SCHEMA, REQUIRED_COLUMNS
 from tarmac.sources import archives as ar
 
 STREAM_COLUMNS = ["path", *REQUIRED_COLUMNS, "year", "month"]
@@ -32,8 +31,8 @@ BINARY_FILE_SCHEMA = T.StructType([
 ])
 
 
-def records_path(wh: Warehouse) -> str:
-    return f"{wh.root}/stream/records"
+# Name under which the stream's files are loaded into the raw table.
+JOB = "stream"
 
 
 def rejects_path(wh: Warehouse) -> str:
@@ -43,12 +42,7 @@ def rejects_path(wh: Warehouse) -> str:
 def _ingest_batch(wh: Warehouse):
     def ingest(batch: DataFrame, batch_id: int) -> None:
         d = unpack_delivery(wh, batch)
-        usable = d.report.where("usable")
-        rows = ar.records_of(d.records, usable)
-        year, month = ar.archive_period("path")
-        out = rows.select("path", *REQUIRED_COLUMNS, year.alias("year"), month.alias("month"))
-        (out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(records_path(wh)))
+        wh.append_raw(ar.raw_rows_of(d.usable_records()), JOB)
         reason = F.when(F.col("zip_status") != "ok", F.col("zip_status")).when(
             F.size("missing") > 0, F.lit("missing_columns")).otherwise(F.lit("bad_value"))
         rejected = d.report.where(~F.col("usable")).select(
@@ -58,28 +52,38 @@ def _ingest_batch(wh: Warehouse):
     return ingest
 
 
-def start_landing_stream(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint_dir: str,
-                         files_per_batch: int = 16, available_now: bool = True) -> StreamingQuery:
-    """Start ingesting archives from ``landing_dir`` in modification-time order.
+def landing_folder(spark: SparkSession, folder: str, files_per_batch: int = 16) -> DataFrame:
+    """Stream of the archives in ``folder``, oldest first."""
+    return (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+            .option("pathGlobFilter", "*.zip")
+            .option("maxFilesPerTrigger", files_per_batch)
+            .option("latestFirst", "false")
+            .load(folder)
+            .withColumnRenamed("modificationTime", "modification_time"))
+
+
+def delivered_files(spark: SparkSession, table: str) -> DataFrame:
+    """Stream of the archives in a Parquet table with one row per delivered file."""
+    folder, name = table.rstrip("/").rsplit("/", 1)
+    # The pattern lets the table be one file or a folder of files.
+    return spark.readStream.schema(ARCHIVES_SCHEMA).option("pathGlobFilter", "*.parquet").parquet(f"{folder}/{name}*")
+
+
+def start_landing_stream(archives: DataFrame, wh: Warehouse, checkpoint_dir: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Start loading a stream of archives into the raw flights table.
 
     ``available_now`` processes what has arrived and stops (a scheduled
-    catch-up); otherwise the query keeps watching the folder.
+    catch-up); otherwise the query keeps watching for new files.
     """
-    stream = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("pathGlobFilter", "*.zip")
-              .option("maxFilesPerTrigger", files_per_batch)
-              .option("latestFirst", "false")
-              .load(landing_dir)
-              .withColumnRenamed("modificationTime", "modification_time"))
-    writer = (stream.writeStream.foreachBatch(_ingest_batch(wh))
-              .option("checkpointLocation", checkpoint_dir))
+    writer = archives.writeStream.foreachBatch(_ingest_batch(wh)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def ingested_records(wh: Warehouse) -> DataFrame:
     """Everything the stream has landed: path, the 28 raw columns, year and month."""
-    return wh.spark.read.parquet(records_path(wh)).select(*STREAM_COLUMNS)
+    return wh.loads().where(F.col("load_id").startswith(f"{JOB}-")).select(*STREAM_COLUMNS)
 
 
 def rejected_files(wh: Warehouse) -> DataFrame:

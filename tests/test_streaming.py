@@ -5,10 +5,11 @@ import os
 from pyspark.sql import functions as F
 
 from tarmac.plans.warehouse import Warehouse
+from tarmac.queries import csv_tolerant_scan
 from tarmac.session import new_run_dir
-from tarmac.streaming.landing import ingested_records, rejected_files, start_landing_stream
+from tarmac.streaming.landing import delivered_files, ingested_records, landing_folder, rejected_files, start_landing_stream
 
-from tests.helpers import csv_text, make_zip, record
+from tests.helpers import bag, csv_text, make_zip, record
 
 
 def _drop(folder, name, content, mtime):
@@ -29,12 +30,12 @@ def test_each_file_lands_once_across_restarts(spark):
     wh = Warehouse(spark, f"{root}/warehouse")
     checkpoint = f"{root}/checkpoint"
 
-    start_landing_stream(spark, landing, wh, checkpoint, files_per_batch=1).awaitTermination()
+    start_landing_stream(landing_folder(spark, landing, 1), wh, checkpoint).awaitTermination()
     assert ingested_records(wh).count() == 4
 
     # Restart: the first files are not taken again; a copy under a new name is.
     _drop(local, "ontime_2023_5_3.zip", good, 1_600_000_200)
-    start_landing_stream(spark, landing, wh, checkpoint, files_per_batch=1).awaitTermination()
+    start_landing_stream(landing_folder(spark, landing, 1), wh, checkpoint).awaitTermination()
     per_file = {r.path.rsplit("/", 1)[-1]: r["count"]
                 for r in ingested_records(wh).groupBy("path").count().collect()}
     assert per_file == {"ontime_2023_5_1.zip": 4, "ontime_2023_5_3.zip": 4}
@@ -43,3 +44,16 @@ def test_each_file_lands_once_across_restarts(spark):
     periods = {tuple(r) for r in ingested_records(wh).select("year", "month").distinct().collect()}
     assert periods == {(2023, 5)}
     assert ingested_records(wh).where(F.col("Distance") == 500.0).count() == 8
+    assert wh.raw().count() == 8
+
+
+def test_delivered_files_reach_the_raw_table(spark, sf001):
+    wh = Warehouse(spark, new_run_dir(spark, "stream-test"))
+    table = f"{sf001}/month_archives.parquet"
+    for _ in range(2):  # the second run finds nothing new
+        start_landing_stream(delivered_files(spark, table), wh, f"{wh.root}/checkpoint").awaitTermination()
+    assert bag(ingested_records(wh).collect()) == bag(csv_tolerant_scan(spark, sf001).join(
+        ingested_records(wh).select("path", "year", "month").distinct(), "path").collect())
+    delivered = {r.path for r in spark.read.parquet(table).select("path").collect()}
+    taken = {r.path for r in wh.loads().select("path").distinct().collect()}
+    assert taken | {r.path for r in rejected_files(wh).where("reason is not null").collect()} == delivered

@@ -62,3 +62,30 @@ def test_oversized_period_is_invalid(spark):
                                  "run_id bigint, conf string, data_interval_start timestamp")
     row = period_filter(runs).first()
     assert row["year"] is None
+
+
+def test_given_flights_stay_in_place(spark, sf001, tmp_path):
+    given = f"{sf001}/ontime_rows.parquet"
+    wh = Warehouse(spark, str(tmp_path), given)
+    before = wh.raw().count()
+    assert before == spark.read.parquet(given).count()
+    rf.staging_view(wh, "staged_live")
+    staged = spark.table("staged_live").count()
+    period = wh.raw().select("year", "month").orderBy("year", "month").first()
+    lost = wh.raw().where((F.col("year") == period.year) & (F.col("month") == period.month)).count()
+    name = f"/in/ontime_{period.year}_{period.month}_1.zip"
+    files = _archives(spark, {name: make_zip([("a.csv", csv_text([record(1), record(2)]))])})
+    assert rf.raw_month_replace(wh, files, name).count() == before - lost + 2
+    assert 0 < spark.table("staged_live").count() < staged
+    assert spark.table("staged_live").where("carrier_code = 'QK'").count() >= 2
+
+
+def test_an_attempt_stopped_before_its_log_entry_is_replaced(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    files = _archives(spark, {f"/in/ontime_2023_5_{n}.zip": make_zip([("a.csv", csv_text([record(n)]))]) for n in (1, 2)})
+    rows = ar.raw_rows_of(ar.typed_records(ar.unpack_archives(files)))
+    wh.append_raw(rows.where("path like '%_1.zip'"), 7)
+    wh.append_raw(rows, 7)
+    assert wh.raw().count() == 2
+    wh.append_raw(rows, 8)
+    assert wh.raw().count() == 4
