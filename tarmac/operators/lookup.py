@@ -68,7 +68,8 @@ def dest_airport_lookup(staged: DataFrame, airports: DataFrame, max_rows: int =
 
 def enriched_flights(staged: DataFrame, carriers: DataFrame, airports: DataFrame,
                      max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Staged flights with carrier, origin and destination attributes (37 columns).
+    """Staged flights with carrier, origin and destination attributes (37 columns,
+    less those that ``staged`` was stored without).
 
     Each dimension is size-checked once; the airport dimension serves both roles.
     """
@@ -81,4 +82,4 @@ def enriched_flights(staged: DataFrame, carriers: DataFrame, airports: DataFrame
     out = lookup(out, airports, "dest_airport_code", "airport_code",
                  {"airport_name": "dest_airport_name", "latitude": "dest_lat",
                   "longitude": "dest_lon"}, max_rows, small_airports)
-    return out.select(*ENRICHED_COLUMNS)
+    return out.select(*[c for c in ENRICHED_COLUMNS if c in out.columns])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import month_trunc
 from tarmac.operators.lookup import size_checked_broadcast
-from tarmac.schemas import CANCELLATION_CODES, CARRIER_GROUPS, DELAY_CATEGORIES, DOMINANT_CAUSES
+from tarmac.schemas import CANCELLATION_CODES, CARRIER_GROUPS, CAUSES, DELAY_CATEGORIES, DOMINANT_CAUSES
 
 # Columns the pipeline declares never NULL, per relation.
 NOT_NULL_COLUMNS = [
@@ -19,6 +19,13 @@ NOT_NULL_COLUMNS = [
     ("delay_causes", ["flight_month"]),
 ]
 
+# Columns of staged flights that the checks and the marts read.
+CHECKED_FLIGHT_COLUMNS = [
+    "flight_date", "carrier_code", "origin_airport_code", "origin_city", "origin_state", "dest_airport_code",
+    "dep_delay_min", "is_cancelled", "cancellation_code", "is_delayed", "delay_category",
+    *[column for _, column, _ in CAUSES],
+]
+
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -85,9 +85,9 @@ def duplicate_profile(raw: DataFrame) -> DataFrame:
     """Flight identities reported more than once, with how many copies and
     how many distinct versions (over the 27 typed columns) they have.
 
-    One shuffle on the identity: the distinct count is planned as a
-    two-phase aggregate whose map side already collapses identical copies,
-    so even a very hot identity sends one row per version and task.
+    Copies are counted per version first, and versions per identity after
+    that.  Both counts begin before their shuffle, so a very hot identity sends
+    one row per version and task, and then one row per task.
     """
     typed = typed_projection(exclude_diverted(raw))
     version = F.struct(*[F.col(c) for c in TYPED_COLUMNS if c not in FLIGHT_IDENTITY])

@@ -172,9 +172,11 @@ def build_marts(wh: Warehouse, raw: DataFrame, carriers: DataFrame, airports: Da
     return mt.marts_from_cube(cube)
 
 
-def rebuild_marts(wh: Warehouse, carriers: DataFrame, airports: DataFrame) -> DataFrame:
-    """Recompute all three marts from the whole raw table and replace them."""
-    marts = build_marts(wh, wh.raw(), carriers, airports)
+def rebuild_marts(wh: Warehouse, carriers: DataFrame, airports: DataFrame,
+                  staged: DataFrame | None = None) -> DataFrame:
+    """Recompute all three marts from the whole raw table and replace them.
+    ``staged`` passes staged flights already computed for this raw table."""
+    marts = build_marts(wh, wh.raw(), carriers, airports, staged)
     for name in MART_NAMES:
         wh.replace_table(name, marts[name], ["flight_month"])
     return wh.spark.createDataFrame(

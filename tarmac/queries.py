@@ -51,18 +51,21 @@ def enriched_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def airline_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly carrier scorecard, newest month and best on-time rate first."""
-    return mt.sort_airlines(mt.airline_performance(_enriched(spark, tables_dir)))
+    """Monthly carrier scorecard as stored, newest month and best on-time rate first."""
+    mart = mt.airline_performance(_enriched(spark, tables_dir))
+    return mt.sort_airlines(rf.mart_table_write(_scratch(spark, "carrier-mart"), "airline_performance", mart))
 
 
 def airport_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly origin-airport delays, newest month and worst delay rate first."""
-    return mt.sort_airports(mt.airport_delays(_enriched(spark, tables_dir)))
+    """Monthly origin-airport delays as stored, newest month and worst delay rate first."""
+    mart = mt.airport_delays(_enriched(spark, tables_dir))
+    return mt.sort_airports(rf.mart_table_write(_scratch(spark, "airport-mart"), "airport_delays", mart))
 
 
 def delay_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly delay-cause minutes and shares, oldest month first."""
-    return mt.sort_causes(mt.delay_causes(_enriched(spark, tables_dir)))
+    """Monthly delay-cause minutes and shares as stored, oldest month first."""
+    mart = mt.delay_causes(_enriched(spark, tables_dir))
+    return mt.sort_causes(rf.mart_table_write(_scratch(spark, "causes-mart"), "delay_causes", mart))
 
 
 # ---------------------------------------------------------------------------
@@ -482,9 +485,10 @@ def period_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _mart_relations(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """Staged and enriched flights and the three marts, for checks that read
     several of them: the deduplicated flights and the cube are each computed
-    once and read back, instead of once per relation."""
+    once and read back, instead of once per relation.  Of the flights, only the
+    columns that the checks and marts read are stored."""
     wh = _scratch(spark, "checks")
-    staged = wh.materialize(_staged(spark, tables_dir), "staged")
+    staged = wh.materialize(_staged(spark, tables_dir).select(*qc.CHECKED_FLIGHT_COLUMNS), "staged")
     enriched = lk.enriched_flights(staged, read_carriers(spark, tables_dir), read_airports(spark, tables_dir))
     cube = wh.materialize(mt.flight_cube(enriched), "flight-cube")
     out = mt.marts_from_cube(cube)
@@ -645,9 +649,10 @@ def staging_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mart_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine declared checks after a rebuild, as logged before the verdict."""
     wh = _scratch(spark, "gate", tables_dir)
-    rf.rebuild_marts(wh, read_carriers(spark, tables_dir), read_airports(spark, tables_dir))
+    staged = wh.materialize(st.staged_flights(wh.raw()).select(*qc.CHECKED_FLIGHT_COLUMNS), "staged")
+    rf.rebuild_marts(wh, read_carriers(spark, tables_dir), read_airports(spark, tables_dir), staged)
     try:
-        return rf.quality_gate(wh)
+        return rf.quality_gate(wh, staged=staged)
     except qc.QualityGateError:
         stored = spark.read.parquet(wh.log_path("checks"))
         return stored.select("check_name", "failures", "passed")

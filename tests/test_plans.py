@@ -45,9 +45,9 @@ def test_dimensions_are_broadcast(enriched):
     assert "partial_count" in plan
 
 
-def test_marts_stay_in_the_jvm(spark, sf001):
-    for df in (q.airline_performance(spark, sf001), q.airport_delays(spark, sf001),
-               q.delay_causes(spark, sf001), q.executive_kpis(spark, sf001)):
+def test_marts_stay_in_the_jvm(spark, sf001, enriched):
+    for df in (mt.airline_performance(enriched), mt.airport_delays(enriched),
+               mt.delay_causes(enriched), q.executive_kpis(spark, sf001)):
         plan = plan_of(df)
         for python_node in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
             assert python_node not in plan
