@@ -2,7 +2,8 @@
 
 Every function takes ``(spark, tables_dir)``, where ``tables_dir`` holds the
 pipeline's tables as ``<name>.parquet`` (ontime_rows, carriers, airports,
-month_archives, dag_runs, task_runs), and returns its result lazily.
+month_archives, dag_runs, task_runs).  Queries that store tables write them in
+a new folder under the shared folder when called; the result itself is lazy.
 """
 
 from __future__ import annotations
