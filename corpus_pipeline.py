@@ -39,8 +39,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document once, and those of small sources up to twice."""
-    return source_mixing.mix_sources(docs).select(*docs.columns)
+    """Every document once, and those of small sources up to twice, in training order.
+
+    Packing takes documents as they are stored, so their order keeps the
+    sources mixed and the copies of a document apart.
+    """
+    return source_mixing.in_training_order(source_mixing.mix_sources(docs)).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -106,3 +106,13 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, min_entropy: f
     place = F.xxhash64("doc_id", "epoch", F.lit(seed))
     return docs.withColumns({"_source": key, "_cell": cell}).join(
         size_checked_broadcast(places.checkpoint()), ["_source", "_cell"]).drop("_source", "_cell").withColumn("place", place)
+
+
+def in_training_order(mixed: DataFrame) -> DataFrame:
+    """The rows of ``mix_sources`` sorted by block and place across partitions.
+
+    Rows that share a place, as those without an id do, follow each other by a
+    hash of their text, so that they don't all fall to one task.
+    """
+    order = [F.col("block"), F.col("place"), F.xxhash64("text")]
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -1,5 +1,7 @@
 """The corpus pipeline keeps clean documents and applies each stage's decision."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -13,3 +15,14 @@ def test_stages(spark, sf01):
     start, clean, distinct, redacted, mixed, _ = counts
     assert 0.7 * start < clean < start and 0.7 * clean < distinct < clean
     assert redacted == distinct and distinct <= mixed <= 2 * distinct
+
+
+def test_copies_of_a_document_are_packed_apart(spark, tmp_path):
+    # Made-up documents; the small source is drawn twice.
+    docs = spark.range(6600).selectExpr("id as doc_id", "repeat('word ', cast(10 + id % 5 as int)) as text",
+                                        "if(id < 6000, 'web', 'books') as source")
+    corpus_pipeline.mix_sources(spark, docs, "").write.parquet(f"{tmp_path}/mixed")
+    pieces = corpus_pipeline.pack(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").where("start = 0").cache()
+    copies = pieces.groupBy("doc_id").agg(F.count("*").alias("n"), F.countDistinct("sequence_id").alias("sequences")).where("n > 1")
+    drawn_twice, together = copies.agg(F.count("*"), F.count_if(F.col("sequences") == 1)).first()
+    assert drawn_twice > 550 and together < 0.03 * drawn_twice
