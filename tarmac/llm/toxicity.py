@@ -24,7 +24,8 @@ from tarmac.operators.lookup import size_checked_broadcast
 # Lengths of the word beginnings that may enter the lexicon; a shorter word is its own beginning.
 STEMS = (4, 5, 6)
 LEXICON_SIZE = 400
-# Documents that the label model and the classifier are fitted on at most.
+# Labelled documents that the label model and the classifier are fitted on at
+# most, and unlabelled ones.
 MAX_FIT_ROWS = 20_000
 _CHUNK = 1 << 20
 
@@ -133,7 +134,7 @@ def label_posteriors(votes: np.ndarray, labels: np.ndarray, rounds: int = 12) ->
 
 def fit_linear(x: np.ndarray, target: np.ndarray, rounds: int = 400, decay: float = 1e-4) -> np.ndarray:
     """Weights and, last, the bias of a logistic classifier on soft targets, by Adam steps."""
-    x = np.column_stack([x, np.ones(len(x), dtype=x.dtype)])
+    x = np.column_stack([x, np.ones(len(x))])  # in double precision, as the weights are
     w, m, v = (np.zeros(x.shape[1]) for _ in range(3))
     for t in range(1, rounds + 1):
         g = (1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) - target) @ x / len(x) + decay * w
@@ -156,15 +157,16 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MAX_FIT_ROWS) -> Toxic
     """Fit on ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     The lexicon comes from every labelled document.  The label model and the
-    classifier use about ``most`` documents at most, labelled and unlabelled,
-    chosen by a hash of the id.  Without labelled documents every score is low.
+    classifier use at most about ``most`` labelled and as many unlabelled
+    documents, each chosen by a hash of the id, so that unlabelled text never
+    crowds out labels.  Without labelled documents every score is low.
     """
     marks = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     joined = docs.select("doc_id", "text").join(size_checked_broadcast(marks), "doc_id", "left")
     voters = Voters(mine_lexicon(joined.select("text", "toxic")))
-    share = most / max(1, docs.select("doc_id").count())
-    rows = joined if share >= 1 else joined.where(
-        F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < int(share * 1_000_003))
+    unknown = F.col("toxic").isNull()
+    below = [int(min(1, most / max(1, n)) * 1_000_003) for n in joined.agg(F.count_if(unknown), F.count_if(~unknown)).first()]
+    rows = joined.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.when(unknown, below[0]).otherwise(below[1]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -64,3 +64,11 @@ def test_odd_rows(spark):
     scored = quality.score_quality(docs, quality.train(docs, trusted)).collect()
     assert len(scored) == 85 and all(0 <= r.score <= 1 for r in scored)
     assert quality.score_quality(none, quality.train(none, trusted.limit(0))).count() == 0
+
+
+def test_few_labels_beside_much_unlabelled_text(spark):
+    # Made-up texts; "badword" marks the toxic ones, and one in a hundred has a label.
+    docs = spark.range(6000).selectExpr("id as doc_id", "concat('fine text here ', if(id % 4 = 0, 'badword', '')) as text")
+    labels = docs.where("doc_id < 60").selectExpr("doc_id", "cast(doc_id % 4 = 0 as int) as toxic")
+    model = toxicity.train(docs, labels, most=60)
+    assert model.score("fine text here badword") > 0.5 > model.score("fine text here")
