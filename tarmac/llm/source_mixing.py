@@ -100,8 +100,10 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, min_entropy: f
         Window.unboundedPreceding, -1)
     last = F.ceil(F.round(F.col("quota") / F.col("size"), 9)).cast("int") - 1
     places = sizes.join(quotas, "_source").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.greatest(last, F.lit(0)))))
-    places = places.withColumn("before", F.coalesce(F.sum("tokens").over(order), F.lit(0))).where(
-        F.col("before") < F.col("quota") - 1e-6 * F.col("size")).select(
+    drawn = F.col("before") < F.col("quota") - 1e-6 * F.col("size")
+    if budget is None:  # the first epoch is whole, however small its last cell
+        drawn = (F.col("epoch") == 0) | drawn
+    places = places.withColumn("before", F.coalesce(F.sum("tokens").over(order), F.lit(0))).where(drawn).select(
         "_source", "_cell", "epoch", F.least(F.floor(F.col("before") / F.col("quota") * blocks), F.lit(blocks - 1)).cast("int").alias("block"))
     place = F.xxhash64("doc_id", "epoch", F.lit(seed))
     return docs.withColumns({"_source": key, "_cell": cell}).join(

@@ -43,3 +43,9 @@ def test_odd_rows(spark):
     got = mix_sources(docs)
     assert got.where("epoch = 0").count() == 4 and got.select(docs.columns).distinct().count() == 3
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_tiny_documents_beside_very_long_ones_are_drawn(spark):
+    # Made-up sources, each of one long and one empty document.
+    docs = spark.range(24).selectExpr("id as doc_id", "if(id < 12, repeat('w ', 1500000), '') as text", "id % 12 as source")
+    assert mix_sources(docs).where("epoch = 0").count() == 24
