@@ -53,14 +53,15 @@ def simhash(text: bytes, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fp) for every row of ``docs``; ``fp`` is the fingerprint's bit pattern as a bigint."""
+    """(doc_id, text_hash, fp) for every row of ``docs``; ``fp`` is the fingerprint's bit pattern as a bigint."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fps = np.array([simhash(x or b"", shingle) for x in batch.column(1).to_pylist()], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+            fps = np.array([simhash(x or b"", shingle) for x in batch.column(2).to_pylist()], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(fps.view(np.int64))], ["doc_id", "text_hash", "fp"])
 
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(run, "doc_id bigint, fp bigint")
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
+                       F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(run, "doc_id bigint, text_hash bigint, fp bigint")
 
 
 def _near_anchors(half: Column) -> Column:
@@ -165,6 +166,14 @@ def _links_in_places(bits: int):
     return run
 
 
+def _components(distinct: DataFrame, max_bits: int, dense: int) -> DataFrame:
+    """(node, component) of the linked ones among ``distinct`` fingerprints (fp, doc_id), named by ``doc_id``."""
+    if not 0 <= max_bits <= 3:
+        raise ValueError("the anchors cover distances of up to three bits")
+    placed = _anchored(distinct, dense).repartition("place").sortWithinPartitions("place")
+    return connected_components(placed.mapInArrow(_links_in_places(max_bits), "a bigint, b bigint"))
+
+
 def simhash_classes(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS,
                     dense: int = DENSE_ANCHOR) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
@@ -177,14 +186,10 @@ def simhash_classes(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS,
     no row with an id has it.  Columns other than ``doc_id`` and ``text`` are
     not read.  An empty table gives an empty result.
     """
-    if not 0 <= max_bits <= 3:
-        raise ValueError("the anchors cover distances of up to three bits")
     shared_dir(docs.sparkSession)
-    marked = fingerprints(docs, shingle).checkpoint()
+    marked = fingerprints(docs, shingle).select("doc_id", "fp").checkpoint()
     distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null").checkpoint()
-    placed = _anchored(distinct, dense).repartition("place").sortWithinPartitions("place")
-    links = placed.mapInArrow(_links_in_places(max_bits), "a bigint, b bigint")
-    roots = connected_components(links)
+    roots = _components(distinct, max_bits, dense)
     classes = distinct.join(roots, distinct["doc_id"] == roots["node"], "left").select(
         "fp", F.coalesce("component", "doc_id").alias("component_id"))
     return marked.join(classes, "fp", "left").select(
@@ -194,10 +199,16 @@ def simhash_classes(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS,
 def one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each class the document with the smallest id stays.
 
-    Rows without a ``doc_id`` belong to no class by id and all stay; rows that
-    repeat a kept ``doc_id`` are reduced to one.
+    Rows without a ``doc_id`` belong to no class by id and all stay.  Classes
+    are formed by text alone, so different texts that share a ``doc_id`` don't
+    replace each other; rows that repeat both are reduced to one.
     """
-    kept = simhash_classes(docs.select("doc_id", "text"), shingle, max_bits).where(
-        "doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return named.unionByName(docs.where("doc_id is null"))
+    shared_dir(docs.sparkSession)
+    named = docs.where("doc_id is not null")
+    distinct = fingerprints(named, shingle).groupBy("fp").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).checkpoint()
+    roots = _components(distinct.select("fp", F.col("fp").alias("doc_id")), max_bits, DENSE_ANCHOR)
+    kept = distinct.join(roots, distinct["fp"] == roots["node"], "left").groupBy(F.coalesce("component", "fp")).agg(
+        F.min("first").alias("first")).select("first.doc_id", F.col("first.text_hash").alias("_text_hash"))
+    key = ["doc_id", "_text_hash"]
+    named = named.withColumn("_text_hash", F.xxhash64("text")).join(kept, key, "left_semi").dropDuplicates(key)
+    return named.select(*docs.columns).unionByName(docs.where("doc_id is null"))

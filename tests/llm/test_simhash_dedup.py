@@ -71,3 +71,11 @@ def test_two_halves_within_one_bit_share_an_anchor(spark):
     row = df.select(F.min(F.size(F.array_intersect(sd._near_anchors(F.col("a")), sd._near_anchors(F.col("b")))))
                     .alias("shared"), F.max(F.size(sd._near_anchors(F.col("a")))).alias("most")).first()
     assert row.shared >= 1 and row.most == 17
+
+
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    # Made-up texts; one of those with id 7 has a near duplicate with a smaller id.
+    rows = [(7, "a b c d"), (7, "quite another text"), (7, "quite another text"), (3, "A B C D"), (9, "one more of its own")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(map(tuple, sd.one_of_each(docs).collect())) == [
+        (3, "A B C D"), (7, "quite another text"), (9, "one more of its own")]
