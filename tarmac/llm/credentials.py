@@ -8,7 +8,10 @@ or an endpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.spans import matches
@@ -26,7 +29,8 @@ PATTERNS = {
 SIGNS = {"assign": (":", "="), "access": ("AKIA",), "identifier": (":", "="), "endpoint": ("://",)}
 KINDS = list(PATTERNS)
 STRONG = KINDS[:3]
-# Characters between the starts of parts that belong together.
+ROLES = ("identifier", "secret", "endpoint")
+# Characters between parts that belong together.
 SCOPE = 200
 
 
@@ -35,20 +39,23 @@ def _role() -> Column:
 
 
 def linked(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
-    """The weak ``parts`` (row, kind, role, start, ...) with a part of another role within ``scope`` characters.
+    """The weak ``parts`` (row, kind, role, start, end, ...) with a part of another role within ``scope`` characters.
 
-    An interval join: starts are sorted into bins as wide as the scope, so a
-    partner lies in the same bin or a neighbouring one, and a bin of one text
-    holds a bounded number of parts.  Only the existence of a partner counts,
-    so no pairs are formed.
+    The distance is the text between two parts, however long they are.  Only
+    the existence of a partner counts, so no pairs are formed: for each role,
+    the furthest end among the parts that start before and the first start
+    among those that follow tell whether one is near.
     """
-    cell = F.floor(F.col("start") / scope)
-    others = parts.select(F.col("row").alias("_row"), F.col("role").alias("_role"), F.col("start").alias("_start"),
-                          F.explode(F.array(cell - 1, cell, cell + 1)).alias("_cell"))
-    weak = parts.where(~F.col("kind").isin(STRONG)).withColumn("cell", cell)
-    near = ((F.col("row") == F.col("_row")) & (F.col("cell") == F.col("_cell")) & (F.col("role") != F.col("_role"))
-            & (F.abs(F.col("start") - F.col("_start")) <= scope))
-    return weak.join(others, near, "left_semi").drop("cell")
+    before = Window.partitionBy("row").orderBy("start")
+    after = Window.partitionBy("row").orderBy(F.desc("start"))
+
+    def near(role: str) -> Column:
+        own = F.col("role") == role
+        return ~own & ((F.col("start") - F.max(F.when(own, F.col("end"))).over(before) <= scope)
+                       | (F.min(F.when(own, F.col("start"))).over(after) - F.col("end") <= scope))
+
+    return parts.withColumn("_near", reduce(or_, map(near, ROLES))).where(
+        F.col("_near") & ~F.col("kind").isin(STRONG)).drop("_near")
 
 
 def secret_spans(docs: DataFrame, scope: int = SCOPE) -> DataFrame:

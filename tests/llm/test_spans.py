@@ -73,6 +73,15 @@ def test_parts_of_a_credential(spark):
     assert credentials.secret_spans(docs.limit(0)).count() == 0
 
 
+def test_parts_next_to_long_ones_are_linked(spark):
+    # Made-up keys and addresses longer than the scope, each right beside a user name or too far from it.
+    key, url = "aB3" * 100, "https://example.com/" + "x" * 900
+    docs = spark.createDataFrame(list(enumerate([f"{key} user=jane", f"{url} user=jane", f"user=jane {url}",
+                                                 f"{url}{' .' * 101} user=jane"])), "doc_id bigint, text string")
+    got = sorted((r.doc_id, r.kind) for r in credentials.secret_spans(docs).where("kind is not null").collect())
+    assert got == [(0, "identifier"), (0, "opaque"), (1, "endpoint"), (1, "identifier"), (2, "endpoint"), (2, "identifier")]
+
+
 def test_redaction(spark):
     # Many sound card numbers teach the trees what one looks like; a mistyped one goes as well.
     good = ["4111 1111 1111 1111", "5500 0000 0000 0004", "6011 0000 0000 0004"]
