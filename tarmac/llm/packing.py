@@ -28,6 +28,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # Documents packed together before finished sequences leave the task.
 _DOCS_AT_ONCE = 1000
 _CACHED_WORDS = 500_000
+# Steps that are dealt together at least, so that a rest spreads over many groups.
+_STEPS_AT_ONCE = 8
 
 PIECES = ("doc_id bigint, start bigint, length bigint, tokens binary, doc_tokens bigint, "
           "sequence_id bigint, offset bigint, window int, step_group bigint")
@@ -122,8 +124,9 @@ class _Packer:
         self.done.append((window, held))
 
     def pack(self, last: bool = False) -> pa.RecordBatch:
-        """The sequences finished so far.  At the ``last`` call, what cannot
-        fill a window is laid out in sequences of powers of two."""
+        """Finished sequences in full step groups.  Some of every size stay for
+        the next call, so that the ``last`` one has full groups too; there, what
+        cannot fill a window is laid out in sequences of powers of two."""
         while self.lengths:
             longest = self.lengths.bit_length() - 1
             window = next(w for w in self.windows if w >= longest)
@@ -133,17 +136,22 @@ class _Packer:
                 window = 1 << (self.tokens.bit_length() - 1)
             self._fill(window)
         self.done.sort(key=lambda x: -x[0])
-        steps = max(1, round(sum(w for w, _ in self.done) / self.step_tokens))
+        total = sum(w for w, _ in self.done)
+        # One sequence in so many stays; if that is each one, all do.
+        every = max(1, total // (_STEPS_AT_ONCE * self.step_tokens))
+        ready, kept = (self.done, []) if last else ([x for i, x in enumerate(self.done) if i % every], self.done[::every])
+        # Copied, as the ids are views that would keep whole documents in memory.
+        self.done = [(w, [(doc_id, start, ids.copy(), n) for doc_id, start, ids, n in held]) for w, held in kept]
+        steps = round(sum(w for w, _ in ready) / self.step_tokens) or min(1, len(ready))
         rows = []
-        for i, (window, held) in enumerate(self.done):
+        for i, (window, held) in enumerate(ready):
             offset = 0
             for doc_id, start, ids, total in held:
                 rows.append((doc_id, start, len(ids), ids.tobytes(), total, self.next_sequence + i, offset, window,
                              self.next_step + i % steps))
                 offset += len(ids)
-        self.next_sequence += len(self.done)
+        self.next_sequence += len(ready)
         self.next_step += steps
-        self.done = []
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
         columns = list(zip(*rows)) or [[] for _ in kinds]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],

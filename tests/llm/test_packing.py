@@ -47,3 +47,9 @@ def test_step_groups_have_equal_tokens(spark):
     rows = pack_documents(docs, ranks_file(), step_tokens=8192).groupBy("step_group").sum("length").collect()
     sizes = sorted(r[1] for r in rows)
     assert len(sizes) > 20 and sizes[len(sizes) // 10] > 0.7 * sizes[-1]
+
+
+def test_the_last_step_group_of_a_task_is_full(spark):
+    docs = spark.range(2100).selectExpr("id as doc_id", "repeat('word ', cast(id % 700 as int)) as text").coalesce(1)
+    sizes = [r[1] for r in pack_documents(docs, ranks_file(), step_tokens=8192).groupBy("step_group").sum("length").collect()]
+    assert len(sizes) > 80 and min(sizes) > 0.8 * 8192 and max(sizes) < 1.2 * 8192
