@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import (credentials, language_id, order_minhash, packing, personal_data, quality, simhash_dedup,
-                        source_mixing, toxicity, vector_search)
+from tarmac.llm import (collocations, credentials, language_id, order_minhash, packing, personal_data, quality, simhash_dedup,
+                        source_mixing, toxicity, url_filter, vector_search)
 from tarmac.llm.spans import listed
 
 
@@ -106,3 +106,23 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all others, by inner product of components in 64ths."""
     vectors = vector_search.whole_vectors(_table(spark, tables_dir, "embeddings"), 64)
     return vector_search.top_products(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words depend on each other most."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+# Which sections of which hosts to keep.
+URL_RULES = """
+allow com/
+block example.com/en/
+allow www.example.com/en/
+block net/es/
+block net/fr/
+"""
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep each page, by the rules and where they are silent by what was learned from them."""
+    return url_filter.judge(_table(spark, tables_dir, "pages"), url_filter.parse_rules(URL_RULES))
