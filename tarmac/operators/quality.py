@@ -127,12 +127,14 @@ def mart_reconciliation(staged: DataFrame, enriched: DataFrame, airline: DataFra
                       "airport_total", agrees.alias("agrees"))
 
 
-def quality_gate_results(relations: dict[str, DataFrame]) -> DataFrame:
-    """The nine declared checks: eight not-null checks and unique causes months."""
-    nn = check_not_null(relations).select(
-        F.concat(F.lit("not_null_"), F.col("relation"), F.lit("_"), F.col("column_name")).alias("check_name"),
-        "failures", "passed")
-    months = relations["delay_causes"].where(F.col("flight_month").isNotNull())
+def quality_gate_results(nulls: dict[str, dict[str, int]], causes: DataFrame) -> DataFrame:
+    """The nine declared checks: eight not-null checks and unique causes months.
+
+    ``nulls`` has the NULLs per relation and column, as counted when they were written.
+    """
+    counted = [(f"not_null_{rel}_{c}", nulls[rel][c], nulls[rel][c] == 0) for rel, columns in NOT_NULL_COLUMNS for c in columns]
+    nn = causes.sparkSession.createDataFrame(counted, "check_name string, failures bigint, passed boolean")
+    months = causes.where(F.col("flight_month").isNotNull())
     repeated = (months.groupBy("flight_month").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") > 1).agg(F.count(F.lit(1)).alias("failures")))
     uq = repeated.select(F.lit("unique_delay_causes_flight_month").alias("check_name"),

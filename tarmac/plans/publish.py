@@ -47,7 +47,7 @@ def dashboard_publish(wh: Warehouse, carriers: DataFrame, airports: DataFrame, d
         "rows_per_month": db.rows_per_month(raw),
         "load_history": load_history(dag_runs, task_runs),
     })
-    counts = [(page, name, wh.table(name).count()) for page, names in PAGES.items() for name in names]
+    counts = [(page, name, wh.rows(name)) for page, names in PAGES.items() for name in names]
     return wh.spark.createDataFrame(counts, "page string, dataset string, rows bigint")
 
 

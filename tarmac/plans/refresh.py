@@ -22,7 +22,7 @@ from tarmac.operators import marts as mt
 from tarmac.operators import quality as qc
 from tarmac.operators import staging as st
 from tarmac.operators.periods import archive_period, period_columns
-from tarmac.plans.warehouse import LOAD_LOG_SCHEMA, Warehouse
+from tarmac.plans.warehouse import LOAD_LOG_SCHEMA, Conflict, Warehouse, null_counts
 from tarmac.schemas import (
     AIRLINE_COLUMNS,
     AIRPORTS_SCHEMA,
@@ -154,11 +154,8 @@ def seed_load(wh: Warehouse, carriers: DataFrame, airports: DataFrame) -> DataFr
     """Replace the carrier and airport dimension tables (fixed schemas, every row kept)."""
     c = carriers.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CARRIERS_SCHEMA.fields])
     a = airports.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in AIRPORTS_SCHEMA.fields])
-    wh.replace_table("carriers", c)
-    wh.replace_table("airports", a)
-    return wh.spark.createDataFrame(
-        [("carriers", wh.table("carriers").count()), ("airports", wh.table("airports").count())],
-        "dimension string, rows bigint")
+    wh.replace_tables({"carriers": c, "airports": a})
+    return wh.spark.createDataFrame([(name, wh.rows(name)) for name in ("carriers", "airports")], "dimension string, rows bigint")
 
 
 def build_marts(wh: Warehouse, raw: DataFrame, carriers: DataFrame, airports: DataFrame,
@@ -172,28 +169,53 @@ def build_marts(wh: Warehouse, raw: DataFrame, carriers: DataFrame, airports: Da
     return mt.marts_from_cube(cube)
 
 
-def rebuild_marts(wh: Warehouse, carriers: DataFrame, airports: DataFrame,
-                  staged: DataFrame | None = None) -> DataFrame:
-    """Recompute all three marts from the whole raw table and replace them.
-    ``staged`` passes staged flights already computed for this raw table."""
-    marts = build_marts(wh, wh.raw(), carriers, airports, staged)
-    for name in MART_NAMES:
-        wh.replace_table(name, marts[name], ["flight_month"])
-    return wh.spark.createDataFrame(
-        [(name, wh.table(name).count()) for name in MART_NAMES], "mart string, rows bigint")
+def rebuild_marts(wh: Warehouse, carriers: DataFrame, airports: DataFrame) -> DataFrame:
+    """Recompute all three marts from the whole raw table and replace them together.
+
+    If another writer has changed the marts meanwhile, they are recomputed
+    from the raw table as that writer left it.
+    """
+    while True:
+        base = wh.state()
+        try:
+            wh.replace_tables(build_marts(wh, wh.raw(base), carriers, airports), "flight_month", base=base)
+            return _mart_rows(wh)
+        except Conflict:
+            continue
+
+
+def _mart_rows(wh: Warehouse) -> DataFrame:
+    return wh.spark.createDataFrame([(name, wh.rows(name)) for name in MART_NAMES], "mart string, rows bigint")
+
+
+def rebuild_and_check(wh: Warehouse, carriers: DataFrame, airports: DataFrame, run_id: int | None = None) -> DataFrame:
+    """``rebuild_marts``, then the declared checks; staged flights are stored once for both.
+
+    Returns the results of the checks and leaves the verdict to the caller.
+    """
+    checked = dict(qc.NOT_NULL_COLUMNS)["staged_flights"]
+    while True:
+        base = wh.state()
+        staged, nulls = wh.materialize_checked(
+            st.staged_flights(wh.raw(base)).select(*qc.CHECKED_FLIGHT_COLUMNS), "staged", checked)
+        try:
+            wh.replace_tables(build_marts(wh, wh.raw(base), carriers, airports, staged), "flight_month", base=base)
+            return quality_gate(wh, run_id, raise_on_failure=False, staged_nulls=nulls)
+        except Conflict:
+            continue
 
 
 def mart_table_write(wh: Warehouse, name: str, mart: DataFrame) -> DataFrame:
     """Store ``mart`` as table ``name``, replacing its previous contents atomically."""
-    wh.replace_table(name, mart, ["flight_month"])
+    wh.replace_table(name, mart, "flight_month")
     return wh.table(name)
 
 
 def staging_view(wh: Warehouse, name: str = "staged_flights") -> DataFrame:
-    """Register staged flights as a view over the raw table's folder.
+    """Register staged flights as a view over the raw table.
 
-    The view keeps only its SQL text, so every read lists the raw folder
-    again: rows appended later appear without rebuilding anything, and no
+    The view keeps only its SQL text, so every read looks up the loads in
+    force: rows appended later appear without rebuilding anything, and no
     copy of staged rows is stored.
     """
     wh.spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` AS {st.staging_sql(f'({wh.raw_sql()})')}")
@@ -201,13 +223,18 @@ def staging_view(wh: Warehouse, name: str = "staged_flights") -> DataFrame:
 
 
 def quality_gate(wh: Warehouse, run_id: int | None = None, raise_on_failure: bool = True,
-                 staged: DataFrame | None = None) -> DataFrame:
+                 staged_nulls: dict[str, int] | None = None) -> DataFrame:
     """Run the nine declared checks over staged flights and the stored marts,
     append the results to the check log, then fail when any check failed.
-    ``staged`` passes staged flights already computed for this raw table."""
-    relations = {name: wh.table(name) for name in MART_NAMES}
-    relations["staged_flights"] = staged if staged is not None else st.staged_flights(wh.raw())
-    results = qc.quality_gate_results(relations)
+
+    The marts' nulls were counted when they were written.  ``staged_nulls``
+    passes those of staged flights already counted for this raw table.
+    """
+    if staged_nulls is None:
+        staged_nulls = st.staged_flights(wh.raw()).select(
+            null_counts(dict(qc.NOT_NULL_COLUMNS)["staged_flights"]).alias("n")).first()["n"].asDict()
+    nulls = {"staged_flights": staged_nulls, **{name: wh.nulls(name) for name in MART_NAMES}}
+    results = qc.quality_gate_results(nulls, wh.table("delay_causes"))
     stamped = results.withColumns({"run_id": F.lit(run_id).cast("long"), "checked_at": F.current_timestamp()})
     wh.append_log("checks", stamped)
     stored = wh.spark.read.parquet(wh.log_path("checks"))
@@ -233,7 +260,7 @@ def run_period(run: DataFrame) -> Row:
     return row
 
 
-def _already_loaded(wh: Warehouse, run_id: int) -> DataFrame:
+def _logged(wh: Warehouse, run_id: int) -> DataFrame:
     return wh.read_log("loads", LOAD_LOG_SCHEMA).where(F.col("run_id") == run_id).select("path")
 
 
@@ -264,25 +291,20 @@ def monthly_refresh(wh: Warehouse, archives: DataFrame, run: DataFrame, carriers
 
     period_records = wh.materialize(ar.records_of(d.records, d.report), "period-records")
     land(wh, period_records)
-    pending = d.report.join(_already_loaded(wh, p["run_id"]), "path", "left_anti")
-    wh.append_raw(ar.raw_rows_of(ar.records_of(period_records, pending)), p["run_id"])
-    wh.append_log("loads", _load_log(pending, p["run_id"]))
-
-    staged = wh.materialize(st.staged_flights(wh.raw()), "staged")
-    marts = build_marts(wh, wh.raw(), carriers, airports, staged)
-    for name in MART_NAMES:
-        wh.replace_table(name, marts[name], ["flight_month"])
-    checks = quality_gate(wh, p["run_id"], raise_on_failure=False, staged=staged)
+    wh.append_raw(ar.raw_rows_of(period_records), p["run_id"])
+    wh.append_log("loads", _load_log(d.report.join(_logged(wh, p["run_id"]), "path", "left_anti"), p["run_id"]))
+    checks = rebuild_and_check(wh, carriers, airports, p["run_id"])
     failed = checks.where(~F.col("passed")).count()
     loaded = wh.read_log("loads", LOAD_LOG_SCHEMA).where(F.col("run_id") == p["run_id"])
     summary = loaded.agg(F.count(F.lit(1)).alias("files_loaded"),
                          F.coalesce(F.sum("rows_loaded"), F.lit(0)).cast("long").alias("rows_loaded")).first()
     row = (p["run_id"], p["year"], p["month"], summary["files_loaded"], summary["rows_loaded"],
-           wh.raw().count(), *[wh.table(n).count() for n in MART_NAMES], failed)
+           wh.raw().count(), *[wh.rows(n) for n in MART_NAMES], failed)
     schema = ("run_id bigint, year int, month int, files_loaded bigint, rows_loaded bigint, raw_rows bigint, "
               "airline_rows bigint, airport_rows bigint, cause_rows bigint, checks_failed bigint")
     out = wh.spark.createDataFrame([row], schema)
     wh.append_log("refresh_runs", out)
+    wh.drop_staged()
     if raise_on_check_failure and failed:
         raise qc.QualityGateError(f"run {p['run_id']}: {failed} data-quality checks failed")
     return out
@@ -352,22 +374,20 @@ def backfill(wh: Warehouse, archives: DataFrame, carriers: DataFrame, airports:
             F.lit(0).cast("long").alias("files"), F.lit(0).cast("long").alias("rows_loaded")))
     judged = wh.materialize(judged, "backfill-periods")
 
-    done = wh.read_log("loads", LOAD_LOG_SCHEMA).where(F.col("run_id") == job_id).select("path")
-    to_load = (named.join(judged.where(F.col("status") == "loaded").select("year", "month"), ["year", "month"],
-                          "left_semi").join(done, "path", "left_anti"))
-    to_load = wh.materialize(to_load, "backfill-files")
+    before = wh.loaded_files(job_id)
+    to_load = wh.materialize(named.join(judged.where(F.col("status") == "loaded").select("year", "month"), ["year", "month"], "left_semi"),
+                             "backfill-files")
     records = ar.records_of(d.records, to_load)
     land(wh, records)
     wh.append_raw(ar.raw_rows_of(records), job_id)
-    wh.append_log("loads", _load_log(to_load, job_id))
-    staged = wh.materialize(st.staged_flights(wh.raw()), "staged")
-    marts = build_marts(wh, wh.raw(), carriers, airports, staged)
-    for name in MART_NAMES:
-        wh.replace_table(name, marts[name], ["flight_month"])
-    quality_gate(wh, job_id, raise_on_failure=False, staged=staged)
-    appended = to_load.groupBy("year", "month").agg(F.sum("records").alias("_appended"))
-    return judged.join(appended, ["year", "month"], "left").withColumn(
+    wh.append_log("loads", _load_log(to_load.join(_logged(wh, job_id), "path", "left_anti"), job_id))
+    rebuild_and_check(wh, carriers, airports, job_id)
+    appended = to_load.where(~F.col("path").isin(before)).groupBy("year", "month").agg(F.sum("records").alias("_appended"))
+    out = judged.join(appended, ["year", "month"], "left").withColumn(
         "rows_loaded", F.coalesce("_appended", F.lit(0)).cast("long")).select(*BACKFILL_SCHEMA.names)
+    out = wh.spark.createDataFrame(out.collect(), BACKFILL_SCHEMA)  # one row per period
+    wh.drop_staged()
+    return out
 
 
 def rows_of_months(raw: DataFrame, months: DataFrame) -> DataFrame:
@@ -389,10 +409,11 @@ def mart_month_upsert(wh: Warehouse, archives: DataFrame, carriers: DataFrame, a
     """Append a batch of usable archives and merge its months into the marts.
 
     Only the flight months the batch touches are recomputed (a month's
-    figures depend only on flights of that month, deduplication included).
-    Their old rows give way to the new ones, if any are left, and the carrier
-    mart's change column is brought up to date.  The result equals a full
-    rebuild.
+    figures depend only on flights of that month, deduplication included), and
+    only their rows are replaced.  The carrier mart's change column looks back
+    to the carrier's month before, so months after a touched one are rewritten
+    too where it differs.  The result equals a full rebuild.  If another writer
+    has changed one of these months meanwhile, they are computed again.
     """
     d = unpack_delivery(wh, archives)
     batch = wh.materialize(ar.raw_rows_of(d.usable_records()), "upsert-batch")
@@ -400,14 +421,28 @@ def mart_month_upsert(wh: Warehouse, archives: DataFrame, carriers: DataFrame, a
         batch.select(month_trunc("FlightDate").alias("flight_month")).distinct(), "upsert-months")
     wh.append_raw(batch)
 
-    affected_raw = rows_of_months(wh.raw(), touched)
-    fresh = build_marts(wh, affected_raw, carriers, airports)
-
-    gone = lk.size_checked_broadcast(touched.select(F.col("flight_month").alias("_month")))
-    for name in MART_NAMES:
-        old = wh.table(name)
-        merged = old.join(gone, old["flight_month"].eqNullSafe(F.col("_month")), "left_anti").unionByName(fresh[name])
-        if name == "airline_performance":
-            merged = mt.with_mom_change(merged.drop("on_time_pct_mom_change")).select(*AIRLINE_COLUMNS)
-        wh.replace_table(name, merged, ["flight_month"])
-    return wh.table("airline_performance")
+    months = [r["flight_month"] for r in touched.collect()]
+    while True:
+        base = wh.state()
+        fresh = build_marts(wh, rows_of_months(wh.raw(base), touched), carriers, airports)
+        airline, changed = _merged_airline_mart(wh, wh.table("airline_performance", base), fresh["airline_performance"], months)
+        try:
+            wh.replace_tables({**fresh, "airline_performance": airline}, "flight_month", base=base,
+                              months={**dict.fromkeys(MART_NAMES, months), "airline_performance": changed})
+            return wh.table("airline_performance")
+        except Conflict:
+            continue
+
+
+def _merged_airline_mart(wh: Warehouse, old: DataFrame, fresh: DataFrame, months: list[datetime.date | None]) -> tuple[DataFrame, list]:
+    """New rows of the carrier mart for ``months`` and those whose change column they alter, and the list of all these months."""
+    month = F.col("flight_month")
+    given = [m for m in months if m is not None]
+    touched = F.coalesce(month.isin(given), F.lit(None in months))
+    merged = old.where(~touched).withColumn("_before", F.struct("on_time_pct_mom_change")).unionByName(
+        fresh.withColumn("_before", F.lit(None).cast("struct<on_time_pct_mom_change:double>")))
+    merged = wh.materialize(mt.with_mom_change(merged.drop("on_time_pct_mom_change")), "upsert-airline")
+    altered = merged.where(F.col("_before").isNull() | ~F.col("on_time_pct_mom_change").eqNullSafe(F.col("_before.on_time_pct_mom_change")))
+    changed = sorted({*months, *(r["flight_month"] for r in altered.select("flight_month").distinct().collect())}, key=str)
+    keys = [m for m in changed if m is not None]
+    return merged.where(F.coalesce(month.isin(keys), F.lit(None in changed))).select(*AIRLINE_COLUMNS), changed

@@ -650,13 +650,7 @@ def staging_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mart_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine declared checks after a rebuild, as logged before the verdict."""
     wh = _scratch(spark, "gate", tables_dir)
-    staged = wh.materialize(st.staged_flights(wh.raw()).select(*qc.CHECKED_FLIGHT_COLUMNS), "staged")
-    rf.rebuild_marts(wh, read_carriers(spark, tables_dir), read_airports(spark, tables_dir), staged)
-    try:
-        return rf.quality_gate(wh, staged=staged)
-    except qc.QualityGateError:
-        stored = spark.read.parquet(wh.log_path("checks"))
-        return stored.select("check_name", "failures", "passed")
+    return rf.rebuild_and_check(wh, read_carriers(spark, tables_dir), read_airports(spark, tables_dir))
 
 
 def monthly_refresh(spark: SparkSession, tables_dir: str, minimum: int = MIN_RECORDS_PER_FILE) -> DataFrame:

@@ -4,7 +4,7 @@ A stream over a landing folder, or over a growing table of delivered files,
 hands each micro-batch of new archives to the same unpack-and-judge step the
 batch jobs use, and appends the usable ones to the raw flights table.  Which
 files were taken is kept in the stream's checkpoint.  A batch that is replayed
-after a crash replaces what its earlier attempt loaded from the same files.  A
+after a crash passes over the files that its earlier attempt has loaded.  A
 second path with the same bytes is a new file and lands again.
 """
 
@@ -83,7 +83,7 @@ def start_landing_stream(archives: DataFrame, wh: Warehouse, checkpoint_dir: str
 
 def ingested_records(wh: Warehouse) -> DataFrame:
     """Everything the stream has landed: path, the 28 raw columns, year and month."""
-    return wh.loads().where(F.col("load_id").startswith(f"{JOB}-")).select(*STREAM_COLUMNS)
+    return wh.loads_of(JOB).select(*STREAM_COLUMNS)
 
 
 def rejected_files(wh: Warehouse) -> DataFrame:
