@@ -46,9 +46,14 @@ def lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     return joined.drop("_dim_key")
 
 
+def carrier_names(rows: DataFrame, carriers: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``rows`` with the name and group of their carrier_code."""
+    return lookup(rows, carriers, "carrier_code", "carrier_code",
+                  {"carrier_name": "carrier_name", "carrier_group": "carrier_group"}, max_rows)
+
+
 def carrier_lookup(staged: DataFrame, carriers: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    out = lookup(staged, carriers, "carrier_code", "carrier_code",
-                 {"carrier_name": "carrier_name", "carrier_group": "carrier_group"}, max_rows)
+    out = carrier_names(staged, carriers, max_rows)
     return out.select(*STAGED_COLUMNS, *CARRIER_ATTRS)
 
 

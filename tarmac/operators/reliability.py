@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions import month_trunc, pct, round_half_away
-from tarmac.operators.marts import airline_performance
-from tarmac.schemas import AIRLINE_KEYS
+from tarmac.functions import delayed_flag, month_trunc, pct, round_half_away
+from tarmac.operators import staging as st
+from tarmac.operators.lookup import carrier_names, lookup
+from tarmac.schemas import AIRLINE_KEYS, DEDUP_TIEBREAK, FLIGHT_IDENTITY, TYPED_COLUMNS
 
 CANCELLATION_REASONS = {"A": "Carrier", "B": "Weather", "C": "National Air System", "D": "Security"}
 
@@ -43,31 +47,45 @@ def cancellation_reasons(staged: DataFrame) -> DataFrame:
         round_half_away(pct("cancelled_flights", "_total"), 1).alias("share_pct"))
 
 
-def arrived_in_time(raw: DataFrame) -> DataFrame:
-    """Raw rows loaded no later than with the period of their own flight month."""
+def survivors_then_and_now(raw: DataFrame) -> DataFrame:
+    """Per flight identity, the report that staging keeps and the one it kept when the flight's month was first loaded.
+
+    Both are structs, ``now`` and ``then``, with the columns that order the
+    reports and the flags ``is_cancelled`` and ``is_delayed``; ``then`` is null
+    for a flight first reported later.  Both come from one aggregate, which
+    begins before the shuffle, so a hot identity sends one row per task.
+    """
     flown = F.year("FlightDate") * 12 + F.month("FlightDate")
-    return raw.where(F.col("year") * 12 + F.col("month") <= flown)
+    in_time = F.coalesce(F.col("year") * 12 + F.col("month") <= flown, F.lit(False))
+    typed = st.exclude_diverted(raw).select(*st.typed_columns(), in_time.alias("in_time"))
+    others = [c for c in DEDUP_TIEBREAK if c in TYPED_COLUMNS]
+    # Nulls come last in staging's order, but first in a struct's.
+    ordered = [x for c in others for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    report = F.struct(*ordered, delayed_flag("dep_delay_min").alias("is_delayed"))
+    return typed.groupBy(*FLIGHT_IDENTITY).agg(F.min(report).alias("now"), F.min(F.when(F.col("in_time"), report)).alias("then"))
 
 
-def mart_restatements(enriched: DataFrame, published: DataFrame) -> DataFrame:
+def mart_restatements(raw: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
     """Carrier months whose flight counts differ from those first published.
 
-    ``published`` holds the enriched flights known when each month was first
-    loaded, see ``arrived_in_time``.
+    Flights count as in the carrier mart: once for each row that the
+    dimensions have for their airports.
     """
-    counts = ["total_flights", "cancelled_flights", "delayed_flights", "on_time_flights"]
-
-    def figures(flights: DataFrame) -> DataFrame:
-        return airline_performance(flights).where(F.col("flight_month").isNotNull()).select(
-            *AIRLINE_KEYS, F.struct(*counts).alias("counts"), "on_time_pct")
-
-    now, then = figures(enriched).alias("now"), figures(published).alias("then")
-    same = [F.col(f"now.{k}").eqNullSafe(F.col(f"then.{k}")) for k in AIRLINE_KEYS]
-    changed = now.join(then, same, "left").where(~F.col("now.counts").eqNullSafe(F.col("then.counts")))
-    return changed.select(
-        *[f"now.{k}" for k in AIRLINE_KEYS],
-        F.coalesce("then.counts.total_flights", F.lit(0)).alias("published_flights"),
-        F.col("now.counts.total_flights").alias("current_flights"),
-        F.col("then.on_time_pct").alias("published_on_time_pct"),
-        F.col("now.on_time_pct").alias("current_on_time_pct"),
-        round_half_away(F.col("now.on_time_pct") - F.col("then.on_time_pct"), 1).alias("on_time_pct_change"))
+    flights = survivors_then_and_now(raw).where("flight_date is not null")
+    for airport in ("origin_airport_code", "dest_airport_code"):
+        flights = lookup(flights, airports, airport, "airport_code", {})
+
+    def counts(at: str) -> list[Column]:
+        cancelled, delayed = F.col(f"{at}.is_cancelled"), F.col(f"{at}.is_delayed")
+        return [F.count(at).alias(f"{at}_total"), F.count_if(cancelled).alias(f"{at}_cancelled"), F.count_if(delayed).alias(f"{at}_delayed"),
+                F.count_if(~cancelled & ~delayed).alias(f"{at}_on_time")]
+
+    figures = flights.groupBy(month_trunc("flight_date").alias("flight_month"), "carrier_code").agg(*counts("then"), *counts("now"))
+    names = [c for c in figures.columns if c.startswith(("then_", "now_"))]
+    figures = carrier_names(figures, carriers).groupBy(*AIRLINE_KEYS).agg(*[F.sum(c).alias(c) for c in names])
+    changed = reduce(or_, [F.col(f"then_{c}") != F.col(f"now_{c}") for c in ("total", "cancelled", "delayed", "on_time")])
+    on_time = {at: F.when(F.col(f"{at}_total") > 0, round_half_away(pct(f"{at}_on_time", f"{at}_total"), 1)) for at in ("then", "now")}
+    return figures.where(changed).select(
+        *AIRLINE_KEYS, F.col("then_total").alias("published_flights"), F.col("now_total").alias("current_flights"),
+        on_time["then"].alias("published_on_time_pct"), on_time["now"].alias("current_on_time_pct"),
+        round_half_away(on_time["now"] - on_time["then"], 1).alias("on_time_pct_change"))

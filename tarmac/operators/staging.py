@@ -6,7 +6,7 @@ type, derive the delay flags, then keep one row per flight identity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import (
@@ -42,9 +42,14 @@ def _typed(raw_col: str, rule: str):
     return c
 
 
+def typed_columns() -> list[Column]:
+    """The 27 carried raw columns, renamed, trimmed and typed."""
+    return [_typed(src, rule).alias(dst) for src, dst, rule in STAGED_FROM_RAW]
+
+
 def typed_projection(raw: DataFrame) -> DataFrame:
     """Rename, trim and type the 27 carried raw columns; one row per raw row."""
-    return raw.select(*[_typed(src, rule).alias(dst) for src, dst, rule in STAGED_FROM_RAW])
+    return raw.select(*typed_columns())
 
 
 def exclude_diverted(raw: DataFrame) -> DataFrame:
@@ -107,8 +112,7 @@ def corrected_reports(raw: DataFrame) -> DataFrame:
     flights keep (``kept``); ``copies`` counts its rows and ``first_year``,
     ``first_month`` give the earliest load period it arrived in.
     """
-    typed = exclude_diverted(raw).select(
-        *[_typed(src, rule).alias(dst) for src, dst, rule in STAGED_FROM_RAW], "year", "month")
+    typed = exclude_diverted(raw).select(*typed_columns(), "year", "month")
     others = [c for c in TYPED_COLUMNS if c not in FLIGHT_IDENTITY]
     versions = typed.groupBy(*FLIGHT_IDENTITY, *others).agg(
         F.count(F.lit(1)).alias("copies"),

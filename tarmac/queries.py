@@ -437,9 +437,7 @@ def cancellation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carrier months whose figures late and corrected reports have changed since they were first published."""
-    published = lk.enriched_flights(st.staged_flights(rl.arrived_in_time(read_raw(spark, tables_dir))),
-                                    read_carriers(spark, tables_dir), read_airports(spark, tables_dir))
-    return rl.mart_restatements(_enriched(spark, tables_dir), published)
+    return rl.mart_restatements(read_raw(spark, tables_dir), read_carriers(spark, tables_dir), read_airports(spark, tables_dir))
 
 
 def tail_rotations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -551,10 +549,7 @@ def _scratch(spark: SparkSession, label: str, tables_dir: str | None = None) ->
 
 def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each archive with the CSV member the loader reads, or why there is none."""
-    wh = _scratch(spark, "zip-scan")
-    archives = _archives(spark, tables_dir)
-    report = wh.materialize(ar.file_report(archives, ar.unpack_archives(archives)), "file-report")
-    return report.select("path", F.col("zip_status").alias("status"), "csv_member", "csv_bytes")
+    return ar.read_manifest(_archives(spark, tables_dir)).select("path", F.col("zip_status").alias("status"), "csv_member", "csv_bytes")
 
 
 def csv_tolerant_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -565,8 +560,8 @@ def csv_tolerant_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_required_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per archive with a CSV member: required columns its header lacks."""
-    d = rf.unpack_delivery(_scratch(spark, "columns-check"), _archives(spark, tables_dir))
-    return d.report.where((F.col("zip_status") == "ok") & (F.size("missing") > 0)).select("path", "missing")
+    headers = ar.read_manifest(_archives(spark, tables_dir)).where("zip_status = 'ok'")
+    return headers.select("path", ar.missing_columns(F.col("header")).alias("missing")).where(F.size("missing") > 0)
 
 
 def check_min_rows(spark: SparkSession, tables_dir: str, minimum: int = MIN_RECORDS_PER_FILE) -> DataFrame:

@@ -466,14 +466,14 @@ _PERIOD_CTE = """
 opts AS (
   SELECT run_id, data_interval_start,
     CASE WHEN conf IS NOT NULL AND json_valid(conf) AND json_type(conf) = 'OBJECT'
-         THEN trim(json_extract_string(conf, '$.year')) END AS y,
+         THEN json_extract_string(conf, '$.year') END AS y,
     CASE WHEN conf IS NOT NULL AND json_valid(conf) AND json_type(conf) = 'OBJECT'
-         THEN trim(json_extract_string(conf, '$.month')) END AS m
+         THEN json_extract_string(conf, '$.month') END AS m
   FROM dag_runs
 ),
 periods AS (
   SELECT run_id,
-    coalesce(regexp_full_match(y, '[0-9]+') AND regexp_full_match(m, '[0-9]+'), false) AS from_conf,
+    coalesce(regexp_full_match(y, '-?[0-9]+') AND regexp_full_match(m, '-?[0-9]+'), false) AS from_conf,
     (date_trunc('month', (data_interval_start AT TIME ZONE 'UTC')::DATE) - INTERVAL 1 MONTH)::DATE AS prev,
     y, m
   FROM opts

@@ -46,7 +46,7 @@ def test_a_file_without_records_empties_its_period(spark, tmp_path):
 def test_damaged_values_are_reported(spark):
     # Made-up damage: one kind in each file.
     bad = {"hex": record(1, DepDelay="0x1p3"), "suffix": record(1, DepDelay="5D"), "date": record(1, FlightDate="2023"),
-           "fine": record(1, OriginCityName="Al\rpha")}
+           "fine": record(1, OriginCityName="Al\rpha \ufffd\ue00d é")}
     contents = {k: make_zip([("a.csv", csv_text([row], newline="\r\n"))]) for k, row in bad.items()}
     buf = io.BytesIO(make_zip([("a.csv", csv_text([record(1)]))]))
     encrypted = bytearray(buf.getvalue())
@@ -59,14 +59,20 @@ def test_damaged_values_are_reported(spark):
     status = {r.path: r.status for r in ar.file_report(files, unpacked, 1).collect()}
     assert status == {"hex": "bad_value", "suffix": "bad_value", "date": "bad_value", "latin": "bad_value",
                       "encrypted": "unreadable", "fine": "loaded"}
-    assert ar.typed_records(unpacked).where("path = 'fine'").first()["OriginCityName"] == "Al\rpha"
+    assert ar.typed_records(unpacked).where("path = 'fine'").first()["OriginCityName"] == "Al\rpha \ufffd\ue00d é"
+    # The directory and header line alone give the same list of files.
+    full, short = (sorted(map(tuple, m.collect()), key=str) for m in (ar.archive_manifest(unpacked), ar.read_manifest(files)))
+    assert [r for r in full if r[0] != "encrypted"] == [r for r in short if r[0] != "encrypted"]
+    assert {r.path: r.zip_status for r in ar.read_manifest(files).collect()}["encrypted"] == "unreadable"
 
 
-def test_oversized_period_is_invalid(spark):
-    runs = spark.createDataFrame([(1, '{"year": 99999999999, "month": 5}', datetime.datetime(2023, 6, 1))],
+def test_unusual_period_options(spark):
+    options = {'{"year": 99999999999, "month": 5}': (None, 5, "conf", True), '{"year": 2023, "month": -1}': (2023, -1, "conf", False),
+               '{"year": " 2023 ", "month": "05"}': (2023, 5, "interval", True), '{"year": "2022", "month": "05"}': (2022, 5, "conf", True)}
+    runs = spark.createDataFrame([(i, conf, datetime.datetime(2023, 6, 1, 12)) for i, conf in enumerate(options)],
                                  "run_id bigint, conf string, data_interval_start timestamp")
-    row = period_filter(runs).first()
-    assert row["year"] is None
+    got = {r["run_id"]: tuple(r)[1:] for r in period_filter(runs).collect()}
+    assert got == dict(enumerate(options.values()))
 
 
 def test_given_flights_stay_in_place(spark, sf001, tmp_path):
