@@ -11,6 +11,7 @@ same mix of sizes and therefore about the same number of tokens.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,6 +26,11 @@ END_OF_DOCUMENT = 0
 STEP_TOKENS = 65_536
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Where it stands in a text, it is one token, and the text on either side is tokenized apart.
+SPECIAL_TOKEN = "<|endoftext|>"
+# A blank between two other characters; there, the split pattern always begins a new piece.
+_BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
+
 # Documents packed together before finished sequences leave the task.
 _DOCS_AT_ONCE = 1000
 _CACHED_WORDS = 500_000
@@ -36,7 +42,10 @@ PIECES = ("doc_id bigint, start bigint, length bigint, tokens binary, doc_tokens
 
 
 class WordTokens(dict):
-    """Tokens of a word with the blank before it, as little-endian 32-bit ids; encodes each word once."""
+    """Tokens of a word with the blank before it, as little-endian 32-bit ids; encodes each word once.
+
+    None for what is no word: nothing, or text with white space at an end.
+    """
 
     def __init__(self, ranks_path: str):
         super().__init__()
@@ -44,34 +53,36 @@ class WordTokens(dict):
 
         with open(ranks_path, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL_TOKEN: len(ranks)})
 
     def encode(self, text: str) -> bytes:
-        return np.array(self._encoding.encode_ordinary(text), dtype="<u4").tobytes()
+        return np.array(self._encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: str) -> bytes | None:
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        self[word] = ids = self.encode(" " + word)
+        self[word] = ids = self.encode(" " + word) if word == word.strip() != "" else None
         return ids
 
 
 def word_tokenizer(ranks_path: str) -> Callable[[str], np.ndarray]:
     """Tokenizer for a byte-level BPE given as a file of ranks.
 
-    The split pattern always begins a new piece at a blank between two other
-    characters, so words can be encoded apart and looked up when they recur.
-    Blanks in a row form pieces of their own; those stretches are encoded whole.
+    Words are encoded apart and looked up when they recur.  A blank beside
+    other white space may belong to a longer piece, so the words around such
+    places are encoded together.
     """
     words = WordTokens(ranks_path)
 
     def encode(text: str) -> np.ndarray:
-        if "  " in text:
-            ids = words.encode(text)
-        else:
-            first, *rest = text.split(" ")
-            ids = words.encode(first) + b"".join(map(words.__getitem__, rest))
-        return np.frombuffer(ids, dtype="<u4")
+        if SPECIAL_TOKEN in text:
+            return np.frombuffer(words.encode(text), dtype="<u4")
+        first, *rest = text.split(" ")
+        ids = [words[word] for word in rest]
+        if None in ids or first != first.strip():
+            first, *rest = _BETWEEN_WORDS.split(text)
+            ids = [words[part] or words.encode(" " + part) for part in rest]
+        return np.frombuffer(words.encode(first) + b"".join(ids), dtype="<u4")
 
     return encode
 

@@ -1,15 +1,29 @@
 """Packing as an exact round trip through another tokenizer library."""
 
+import itertools
 import os
 import random
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from tarmac.llm.packing import pack_documents
+from tarmac.llm.packing import pack_documents, word_tokenizer
 from tarmac.llm.queries import ranks_file
 
 
+def _tokenizer():
+    return Tokenizer.from_file(os.path.join(os.path.dirname(ranks_file()), "byte_bpe_50k.json"))
+
+
+def test_ids_equal_those_of_the_tokenizer():
+    encode, tokenizer = word_tokenizer(ranks_file()), _tokenizer()
+    texts = ["".join(t) for n in range(8) for t in itertools.product("a \xa0\n", repeat=n)]
+    texts += ["".join(t) for t in itertools.product(["a", " ", "<|endoftext|>", "\r\n", "\u3000", "\x1c", "'s", "."], repeat=4)]
+    for text, want in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False)):
+        assert encode(text).tolist() == want.ids, repr(text)
+    assert 50256 in encode("a<|endoftext|>b")
+
+
 def test_every_token_once_and_sequences_full(spark):
     # Made-up texts, some with odd white space.
     rnd = random.Random(3)
@@ -21,8 +35,7 @@ def test_every_token_once_and_sequences_full(spark):
                                  "doc_id bigint, text string, length int").repartition(3)
     rows = pack_documents(docs, ranks_file()).collect()
 
-    tokenizer = Tokenizer.from_file(os.path.join(os.path.dirname(ranks_file()), "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    tokenizer = _tokenizer()
     by_doc, by_sequence = {}, {}
     for r in rows:
         by_doc.setdefault(r.doc_id, []).append(r)
