@@ -41,21 +41,27 @@ def _role() -> Column:
 def linked(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """The weak ``parts`` (row, kind, role, start, end, ...) with a part of another role within ``scope`` characters.
 
-    The distance is the text between two parts, however long they are.  Only
-    the existence of a partner counts, so no pairs are formed: for each role,
-    the furthest end among the parts that start before and the first start
-    among those that follow tell whether one is near.
+    The distance is the text between two parts, however long they are.  Parts
+    that overlap are one find seen in several ways, such as an address with a
+    hash in it, and don't confirm each other.  Only the existence of a partner
+    counts, so no pairs are formed: for each role, the furthest end among the
+    parts before and the first start among those after tell whether one is near.
     """
-    before = Window.partitionBy("row").orderBy("start")
-    after = Window.partitionBy("row").orderBy(F.desc("start"))
+    every = Window.partitionBy("row")
+    so_far = every.orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.coalesce(F.col("start") >= F.max("end").over(so_far), F.lit(True))
+    parts = parts.withColumn("_apart", apart.cast("int")).withColumn(
+        "_find", F.sum("_apart").over(every.orderBy("start", "end").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    before = every.orderBy("_find").rangeBetween(Window.unboundedPreceding, -1)
+    after = every.orderBy("_find").rangeBetween(1, Window.unboundedFollowing)
 
     def near(role: str) -> Column:
         own = F.col("role") == role
-        return ~own & ((F.col("start") - F.max(F.when(own, F.col("end"))).over(before) <= scope)
-                       | (F.min(F.when(own, F.col("start"))).over(after) - F.col("end") <= scope))
+        gaps = (F.col("start") - F.max(F.when(own, F.col("end"))).over(before), F.min(F.when(own, F.col("start"))).over(after) - F.col("end"))
+        return ~own & reduce(or_, [F.coalesce(gap <= scope, F.lit(False)) for gap in gaps])
 
     return parts.withColumn("_near", reduce(or_, map(near, ROLES))).where(
-        F.col("_near") & ~F.col("kind").isin(STRONG)).drop("_near")
+        F.col("_near") & ~F.col("kind").isin(STRONG)).drop("_near", "_apart", "_find")
 
 
 def secret_spans(docs: DataFrame, scope: int = SCOPE) -> DataFrame:

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.aside import restored, set_aside
+
 UNDETERMINED = "und"
 # Bytes read at once from one text.
 _CHUNK = 1 << 20
@@ -152,8 +154,9 @@ def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
                                              [*kept.schema.names, "lang_pred", "score"])
 
     docs = docs.drop("lang_pred", "score")
-    lettered = docs.select("*", F.when(F.col("text").rlike(r"\p{L}"), _lower_bytes()).alias("_bytes"))
-    schema = docs.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
+    aside = set_aside(docs, "text")
+    lettered = aside.select("*", F.when(F.col("text").rlike(r"\p{L}"), _lower_bytes()).alias("_bytes"))
+    schema = aside.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
     for field in schema:
         field.nullable = True
-    return lettered.mapInArrow(run, schema)
+    return restored(lettered.mapInArrow(run, schema), docs, ["text"], "lang_pred", "score")

@@ -25,8 +25,8 @@ KMER = 2
 # 2^5 numbers in a signature, each from the two classes that share their leading bits.
 _NUMBER_BITS = 5
 # A k-mer is one bigint: the upper bits are its hash, the lower its place in
-# the text.  Places beyond the last number share it.
-_PLACE_BITS = 24
+# the text.  An array has fewer bigints than that many places.
+_PLACE_BITS = 28
 _LAST_PLACE = (1 << _PLACE_BITS) - 1
 
 
@@ -86,7 +86,7 @@ def signature(text: Column) -> Column:
     def from_words(words: Column) -> Column:
         kmer = lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(KMER)])
         return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - KMER, F.lit(0))),
-                           lambda i: _packed(kmer(i), F.least(i, F.lit(_LAST_PLACE)).cast("bigint")))
+                           lambda i: _packed(kmer(i), i.cast("bigint")))
 
     def from_sorted(items: Column) -> Column:
         again = F.filter(items, lambda x, i: (i > 0) & (

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.boosting import BoostedTrees, boost
-from tarmac.llm.spans import listed, matches
+from tarmac.llm.spans import listed, matches, replace_spans
 from tarmac.session import shared_dir
 
 # A run of characters that can begin an address can only match from its start
@@ -117,22 +117,5 @@ def personal_spans(docs: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with every personal span replaced by its kind in brackets, such as ``[EMAIL]``.
-
-    Where spans overlap, the stretch they cover is replaced once, by the kind
-    of the first, or of the longest that starts there.  Documents without spans, null texts included, are unchanged.
-    """
-    spans = personal_spans(docs.select("doc_id", "text")).where("kind is not null")
-    per_row = spans.groupBy("row", "doc_id", "text_hash").agg(
-        F.array_sort(F.collect_list(F.struct("start", F.negative("end").alias("longest"), "end", "kind"))).alias("_spans"))
-    per_text = per_row.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.min("_spans").alias("_spans"))
-    text = F.col("text").cast("string")
-    joined = docs.join(per_text, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_hash")), "left")
-    state = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
-    done = F.aggregate("_spans", state, lambda a, s: F.when(s["start"] < a["at"], F.struct(
-        F.greatest(a["at"], s["end"]).alias("at"), a["parts"].alias("parts"))).otherwise(F.struct(
-            s["end"].alias("at"), F.concat(a["parts"], F.array(
-                F.substring(text, (a["at"] + 1).cast("int"), (s["start"] - a["at"]).cast("int")),
-                F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))).alias("parts"))),
-        lambda a: F.concat(F.array_join(a["parts"], ""), F.substring(text, (a["at"] + 1).cast("int"), F.lit(2**31 - 1))))
-    return joined.withColumn("text", F.coalesce(done, text)).select(*docs.columns)
+    """``docs`` with every personal span replaced by its kind, see ``spans.replace_spans``."""
+    return replace_spans(docs, personal_spans(docs.select("doc_id", "text")))

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.aside import restored, set_aside
 from tarmac.llm.components import connected_components
 from tarmac.operators.lookup import size_checked_broadcast
 from tarmac.session import shared_dir
@@ -210,5 +211,5 @@ def one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = MAX_BITS) ->
     kept = distinct.join(roots, distinct["fp"] == roots["node"], "left").groupBy(F.coalesce("component", "fp")).agg(
         F.min("first").alias("first")).select("first.doc_id", F.col("first.text_hash").alias("_text_hash"))
     key = ["doc_id", "_text_hash"]
-    named = named.withColumn("_text_hash", F.xxhash64("text")).join(kept, key, "left_semi").dropDuplicates(key)
-    return named.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    named = set_aside(named, "doc_id", "text").withColumn("_text_hash", F.xxhash64("text")).join(kept, key, "left_semi").dropDuplicates(key)
+    return restored(named, docs, ["doc_id", "text"]).unionByName(docs.where("doc_id is null"))

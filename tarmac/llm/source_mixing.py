@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.aside import restored, set_aside
 from tarmac.operators.lookup import size_checked_broadcast
 from tarmac.session import shared_dir
 
@@ -23,10 +24,12 @@ BLOCKS = 64
 _SECTIONS = 16
 
 
-def word_count(text: Column) -> Column:
-    """Words as separated by single blanks, the measure of a document's size."""
-    text = F.coalesce(text.cast("string"), F.lit(""))
-    return F.char_length(text) - F.char_length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+def text_size(text: Column) -> Column:
+    """Measure of a document's size: its UTF-8 bytes, and one for its end.
+
+    Bytes are in proportion to tokens also where a language has no blanks.
+    """
+    return (F.octet_length(F.coalesce(text.cast("string"), F.lit(""))) + 1).cast("long")
 
 
 def find_exponent(sources: DataFrame, max_repeats: float | None = None, min_entropy: float | None = None) -> float:
@@ -72,19 +75,21 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, min_entropy: f
 
     Added columns: ``epoch`` (how often its source was gone through before),
     ``block`` and ``place``; a training run reads the blocks in order, and
-    within a block the rows by place.  ``budget`` is the number of words to
-    draw.  By default it is the smallest that draws every document, so none is
+    within a block the rows by place.  ``budget`` is the number of bytes to
+    draw, with one more for each document.  By default it is the smallest that draws every document, so none is
     lost and the largest source occurs once.
 
-    A null source is a source of its own.  Null texts count as one word.
+    A null source is a source of its own.  Null texts count as empty.
     Repeated rows are drawn alike.  Existing columns with the added names are
-    replaced.  An empty table gives an empty result.
+    replaced, all others are kept.  An empty table gives an empty result.
     """
     shared_dir(docs.sparkSession)
-    docs = docs.drop("epoch", "block", "place")
+    own = docs.drop("epoch", "block", "place")
+    used = ["doc_id", "source", "text"]
+    docs = set_aside(own, *used)
     key = F.when(F.col("source").isNull(), "").otherwise(F.concat(F.lit("="), F.col("source").cast("string")))
     cell = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(cells)).cast("int")
-    sizes = docs.select(key.alias("_source"), cell.alias("_cell"), word_count(F.col("text")).alias("n")).groupBy(
+    sizes = docs.select(key.alias("_source"), cell.alias("_cell"), text_size(F.col("text")).alias("n")).groupBy(
         "_source", "_cell").agg(F.sum("n").alias("tokens")).checkpoint()
     sources = sizes.groupBy("_source").agg(F.sum("tokens").alias("tokens"))
     exponent = find_exponent(sources, max_repeats, min_entropy)
@@ -106,8 +111,9 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, min_entropy: f
     places = places.withColumn("before", F.coalesce(F.sum("tokens").over(order), F.lit(0))).where(drawn).select(
         "_source", "_cell", "epoch", F.least(F.floor(F.col("before") / F.col("quota") * blocks), F.lit(blocks - 1)).cast("int").alias("block"))
     place = F.xxhash64("doc_id", "epoch", F.lit(seed))
-    return docs.withColumns({"_source": key, "_cell": cell}).join(
-        size_checked_broadcast(places.checkpoint()), ["_source", "_cell"]).drop("_source", "_cell").withColumn("place", place)
+    mixed = docs.withColumns({"_source": key, "_cell": cell}).join(
+        size_checked_broadcast(places.checkpoint()), ["_source", "_cell"]).withColumn("place", place)
+    return restored(mixed, own, used, "epoch", "block", "place")
 
 
 def in_training_order(mixed: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.aside import restored, set_aside
+
 # Characters of text kept on each side of a match.
 BEFORE, AFTER = 32, 8
 
@@ -59,3 +61,26 @@ def listed(kinds: list[str], keep: Column | None = None) -> Column:
     span = F.struct("start", order.alias("o"), "end", "kind")
     spans = F.array_sort(F.collect_list(F.when(F.col("kind").isNotNull() & (F.lit(True) if keep is None else keep), span)))
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def replace_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``docs`` with ``spans`` (doc_id, text_hash, kind, start, end) replaced by their kind in brackets, such as ``[EMAIL]``.
+
+    Where spans overlap, the stretch they cover is replaced once, by the kind
+    of the first, or of the longest that starts there.  Documents without
+    spans, null texts included, and all other columns are unchanged.
+    """
+    # Repeated rows have the same spans, which count once.
+    found = spans.where("kind is not null").groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
+        F.array_sort(F.collect_set(F.struct("start", F.negative("end").alias("longest"), "end", "kind"))).alias("_spans"))
+    text = F.col("text").cast("string")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_hash"))
+    joined = set_aside(docs, "doc_id", "text").join(found, same, "left")
+    state = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
+    done = F.aggregate("_spans", state, lambda a, s: F.when(s["start"] < a["at"], F.struct(
+        F.greatest(a["at"], s["end"]).alias("at"), a["parts"].alias("parts"))).otherwise(F.struct(
+            s["end"].alias("at"), F.concat(a["parts"], F.array(
+                F.substring(text, (a["at"] + 1).cast("int"), (s["start"] - a["at"]).cast("int")),
+                F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))).alias("parts"))),
+        lambda a: F.concat(F.array_join(a["parts"], ""), F.substring(text, (a["at"] + 1).cast("int"), F.lit(2**31 - 1))))
+    return restored(joined.withColumn("text", F.coalesce(done, text)), docs, ["doc_id", "text"])

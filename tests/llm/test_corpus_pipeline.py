@@ -17,6 +17,27 @@ def test_stages(spark, sf01):
     assert redacted == distinct and distinct <= mixed <= 2 * distinct
 
 
+def test_odd_rows_and_clashing_columns(spark, sf01):
+    # Made-up documents with a made-up secret; the extra columns have names that operators use for their own work.
+    extra = ["_source", "_cell", "block", "epoch", "place", "score", "_text_hash", "_id", "_hash", "_spans", "_bytes", "rest", "row", "kind", "start"]
+    texts = [None, "", "plain words", "plain words", "write to jo.doe@example.org or token = 1eb9c654e721b4f812088970", "x " * 30_000]
+    rows = [(i, t, "en", "web" if i % 2 else None, len(t or ""), *[f"{c} {i}" for c in extra]) for i, t in enumerate(texts)]
+    rows += [rows[4], (None, "no id", None, None, None, *[None] * len(extra))]
+    fields = "doc_id bigint, text string, lang string, source string, n_chars bigint, " + ", ".join(f"`{c}` string" for c in extra)
+    for given in (rows, []):
+        docs = spark.createDataFrame(given, fields)
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stage(spark, docs, sf01).checkpoint()
+            assert docs.schema.simpleString() == spark.createDataFrame([], fields).schema.simpleString(), name
+            for r in docs.where("doc_id is not null").collect():
+                assert [r[c] for c in extra] == [f"{c} {r.doc_id}" for c in extra], name
+        kept = {r.doc_id: r.text for r in docs.collect()}
+        # Null and empty texts are copies of each other, and so are the two that are alike.
+        assert set(kept) == ({0, 2, 4, 5, None} if given else set())
+        assert not given or kept[4] == "write to [EMAIL] or [ASSIGN]"
+        assert (corpus_pipeline.pack(spark, docs, sf01).count() > 0) == bool(given)
+
+
 def test_copies_of_a_document_are_packed_apart(spark, tmp_path):
     # Made-up documents; the small source is drawn twice.
     docs = spark.range(6600).selectExpr("id as doc_id", "repeat('word ', cast(10 + id % 5 as int)) as text",

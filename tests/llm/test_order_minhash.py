@@ -41,16 +41,16 @@ def test_selection(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
     pairs = [(i, p, *(t.split(" ")[p:p + 2] + [None])[:2]) for i, t in enumerate(texts) for p in range(max(1, len(t.split(" ")) - 1))]
     hashed = spark.createDataFrame(pairs, "i int, p int, a string, b string").select(
-        "i", "p", F.shiftright(F.xxhash64("a", "b"), 24).alias("h")).collect()
+        "i", "p", F.shiftright(F.xxhash64("a", "b"), 28).alias("h")).collect()
     seen, numbered = {}, []
     for i, p, h in sorted(hashed, key=lambda r: (r.i, r.p)):
         n = seen[i, h] = seen.get((i, h), -1) + 1
         numbered.append((i, p, h, n))
     again = spark.createDataFrame(numbered, "i int, p int, h bigint, n int").select(
-        "i", "p", F.when(F.col("n") == 0, F.col("h")).otherwise(F.shiftright(F.xxhash64("h", F.col("n") - 1), 24)).alias("h")).collect()
+        "i", "p", F.when(F.col("n") == 0, F.col("h")).otherwise(F.shiftright(F.xxhash64("h", F.col("n") - 1), 28)).alias("h")).collect()
     least = {}
     for i, p, h in again:
-        key = (i, h >> 34)
+        key = (i, h >> 30)
         least[key] = min(least.get(key, (h, p)), (h, p))
     sizes = {i: len({c >> 1 for j, c in least if j == i}) for i in range(len(texts))}
     tuples = []

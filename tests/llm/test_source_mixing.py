@@ -33,10 +33,16 @@ def test_budget_and_entropy(spark):
     a = find_exponent(sources, min_entropy=0.9)
     w = [t ** a for t in (80_000, 10_000, 5_000)]
     assert abs(-sum(x / sum(w) * math.log(x / sum(w)) for x in w) - 0.9) < 1e-3
-    few = mix_sources(_docs(spark), budget=20_000, max_repeats=None, min_entropy=math.log(3) - 1e-9).groupBy("source").count().collect()
+    few = mix_sources(_docs(spark), budget=38_000, max_repeats=None, min_entropy=math.log(3) - 1e-9).groupBy("source").count().collect()
     assert all(abs(r["count"] - 667) < 60 for r in few)
 
 
+def test_text_without_blanks_counts_in_full(spark):
+    # Two made-up sources of the same size in bytes, one without blanks.
+    docs = spark.range(200).selectExpr("id as doc_id", "if(id % 2 = 0, repeat('a b c ', 100), repeat('\u6587\u5b57', 100)) as text", "id % 2 as source")
+    assert mix_sources(docs).count() == 200
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (1, None, "a"), (None, "x y", "a"), (2, "", None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")

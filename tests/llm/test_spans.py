@@ -73,6 +73,16 @@ def test_parts_of_a_credential(spark):
     assert credentials.secret_spans(docs.limit(0)).count() == 0
 
 
+def test_a_find_does_not_confirm_itself(spark):
+    # Made-up addresses and names that hold a made-up secret, alone and beside another part.
+    sha = "0123456789abcdef" * 2
+    texts = [f"see https://example.com/commit/{sha}", f"username: {sha}", f"username: {sha} at https://example.com/x",
+             f"https://example.com/{sha} https://example.com/b login: jane"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = sorted((r.doc_id, r.kind) for r in credentials.secret_spans(docs).where("kind is not null").collect())
+    assert got == [(0, "hex"), (1, "hex"), (2, "endpoint"), (2, "hex"), (2, "identifier"), (3, "endpoint"), (3, "endpoint"), (3, "hex"), (3, "identifier")]
+
+
 def test_parts_next_to_long_ones_are_linked(spark):
     # Made-up keys and addresses longer than the scope, each right beside a user name or too far from it.
     key, url = "aB3" * 100, "https://example.com/" + "x" * 900
