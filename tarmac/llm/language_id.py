@@ -4,8 +4,7 @@ For every language, counts of bytes after the two, one and no bytes before
 them form a context tree.  A byte's probability comes from the longest
 context that has seen it, reached through escape probabilities.  With the
 counts frozen after training, the exact code length of every byte in every
-context is a fixed number, so the trees are laid out as one table and a text
-costs one look-up per byte.  The language with the shortest code wins.
+context is a fixed number.  The language with the shortest code wins.
 """
 
 from __future__ import annotations
@@ -50,12 +49,35 @@ def _trigrams(text: bytes, symbol: np.ndarray, size: int, blank: int) -> Iterato
 
 @dataclass
 class ContextTrees:
-    """Frozen trees: ``bits[context and symbol, language]`` is the code length."""
+    """Frozen trees: the code length of a byte after two others, in every language.
+
+    ``shorter`` is what a byte costs after one other, ``escape`` what it costs
+    to get there from the two before it.  For those trigrams that a language
+    has seen, ``gain`` is the difference to their sum, at most 0.  So the trees take 8 bytes
+    for each language and pair of symbols, and 6 for each trigram that a
+    language has seen.
+    """
 
     languages: list[str]
     symbol: np.ndarray
     size: int
-    bits: np.ndarray
+    escape: np.ndarray  # [pair of symbols, language]
+    shorter: np.ndarray  # likewise
+    trigrams: np.ndarray  # all that any language has seen, sorted
+    starts: np.ndarray  # where each begins in the next two
+    language: np.ndarray
+    gain: np.ndarray
+
+    def bits(self, codes: np.ndarray) -> np.ndarray:
+        """Code length of the trigrams ``codes`` in each language."""
+        found, times = np.unique(codes, return_counts=True)
+        total = times @ (self.escape[found // self.size] + self.shorter[found % self.size ** 2]).astype(np.float64)
+        at = np.searchsorted(self.trigrams, found)
+        seen = np.take(np.append(self.trigrams, -1), at) == found
+        at, times = at[seen], times[seen]
+        held = self.starts[at + 1] - self.starts[at]
+        every = np.repeat(self.starts[at] - np.cumsum(held) + held, held) + np.arange(held.sum())
+        return total + np.bincount(self.language[every], self.gain[every] * np.repeat(times, held), len(self.languages))
 
 
 def _lower_bytes(text: str = "text") -> Column:
@@ -81,20 +103,21 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["lang", "trigram", "n"])
 
 
-def _code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits of every symbol after every pair of symbols, from trigram counts of one language.
+def _code_lengths(trigrams: np.ndarray, n: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(escape, shorter, own) bits from the trigram counts ``n`` of one language, see ``ContextTrees``.
 
     A context that has seen T symbols of D kinds leaves D / (T + D) to what it
     has not seen; below the empty context, all symbols are equally likely.
     """
-    size = counts.shape[0]
     p = np.full(size, 1.0 / size)
-    for level in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
+    for length in (1, 2):
+        level = np.bincount(trigrams % size ** length, n, size ** length).reshape((size,) * length)
         total, kinds = level.sum(axis=-1, keepdims=True), (level > 0).sum(axis=-1, keepdims=True)
         mass = np.maximum(total + kinds, 1)
-        escape = np.where(total > 0, kinds / mass, 1.0)
-        p = np.where(level > 0, level / mass, escape * p)
-    return -np.log2(p)
+        p = np.where(level > 0, level / mass, np.where(total > 0, kinds / mass, 1.0) * p)
+    total, kinds = (np.bincount(trigrams // size, w, size ** 2) for w in (n, None))
+    mass = np.maximum(total + kinds, 1)
+    return -np.log2(np.where(total > 0, kinds / mass, 1.0)), -np.log2(p).ravel(), -np.log2(n / mass[trigrams // size])
 
 
 def train(docs: DataFrame) -> ContextTrees:
@@ -106,7 +129,7 @@ def train(docs: DataFrame) -> ContextTrees:
     known = docs.where("text is not null and lang is not null").select("lang", _lower_bytes().alias("text"))
     counts = known.mapInArrow(_count, "lang string, trigram bigint, n bigint").groupBy("lang", "trigram").agg(
         F.sum("n").alias("n")).toPandas()
-    languages = sorted(counts["lang"].unique())
+    languages = sorted(counts["lang"].unique().tolist())
     # Symbols that never occur share one number, which keeps the table small.
     code = counts["trigram"].to_numpy(dtype=np.int64)
     parts = [code // SIZE ** 2, code // SIZE % SIZE, code % SIZE]
@@ -114,13 +137,18 @@ def train(docs: DataFrame) -> ContextTrees:
     number = np.full(SIZE, len(used))
     number[used] = np.arange(len(used))
     size = len(used) + 1
-    bits = np.zeros((size ** 3, len(languages)), dtype=np.float32)
-    for k, language in enumerate(languages):
-        own = (counts["lang"] == language).to_numpy()
-        n = np.zeros((size,) * 3)
-        n[tuple(number[p[own]] for p in parts)] = counts["n"].to_numpy()[own]
-        bits[:, k] = _code_lengths(n).ravel()
-    return ContextTrees(languages, number[SYMBOL], size, bits)
+    code = (number[parts[0]] * size + number[parts[1]]) * size + number[parts[2]]
+    of = np.searchsorted(languages, counts["lang"].to_numpy().astype(str)) if len(languages) else np.zeros(0, np.int64)
+    n, gain = counts["n"].to_numpy(dtype=np.float64), np.zeros(len(code), np.float32)
+    escape, shorter = (np.zeros((size ** 2, len(languages)), np.float32) for _ in range(2))
+    for k in range(len(languages)):
+        own = np.flatnonzero(of == k)
+        escape[:, k], shorter[:, k], bits = _code_lengths(code[own], n[own], size)
+        gain[own] = bits - escape[code[own] // size, k] - shorter[code[own] % size ** 2, k]
+    order = np.lexsort([of, code])
+    trigrams, starts = np.unique(code[order], return_index=True)
+    return ContextTrees(languages, number[SYMBOL], size, escape, shorter, trigrams, np.append(starts, len(code)),
+                        of[order].astype(np.int16 if len(languages) < 1 << 15 else np.int32), gain[order])
 
 
 def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
@@ -144,8 +172,7 @@ def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
                     found.append(UNDETERMINED)
                     score.append(0.0)
                     continue
-                total = sum((t.bits.take(x, axis=0).sum(axis=0, dtype=np.float64)
-                             for x in _trigrams(text, t.symbol, t.size, blank)), np.zeros(len(t.languages)))
+                total = sum((t.bits(x) for x in _trigrams(text, t.symbol, t.size, blank)), np.zeros(len(t.languages)))
                 best = int(total.argmin())
                 found.append(t.languages[best])
                 score.append(float(1 / np.exp2(np.maximum(total[best] - total, -1000)).sum()))
