@@ -56,7 +56,9 @@ class WordTokens(dict):
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL_TOKEN: len(ranks)})
 
     def encode(self, text: str) -> bytes:
-        return np.array(self._encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
+        encoding = self._encoding
+        ids = encoding.encode(text, allowed_special="all") if SPECIAL_TOKEN in text else encoding.encode_ordinary(text)
+        return np.array(ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes | None:
         if len(self) >= _CACHED_WORDS:
@@ -78,11 +80,13 @@ def word_tokenizer(ranks_path: str) -> Callable[[str], np.ndarray]:
         if SPECIAL_TOKEN in text:
             return np.frombuffer(words.encode(text), dtype="<u4")
         first, *rest = text.split(" ")
-        ids = [words[word] for word in rest]
-        if None in ids or first != first.strip():
-            first, *rest = _BETWEEN_WORDS.split(text)
-            ids = [words[part] or words.encode(" " + part) for part in rest]
-        return np.frombuffer(words.encode(first) + b"".join(ids), dtype="<u4")
+        try:
+            if first == first.strip():
+                return np.frombuffer(words.encode(first) + b"".join(map(words.__getitem__, rest)), dtype="<u4")
+        except TypeError:  # something is no word
+            pass
+        first, *rest = _BETWEEN_WORDS.split(text)
+        return np.frombuffer(words.encode(first) + b"".join([words[part] or words.encode(" " + part) for part in rest]), dtype="<u4")
 
     return encode
 
