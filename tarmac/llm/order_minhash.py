@@ -28,6 +28,9 @@ _NUMBER_BITS = 5
 # the text.  An array has fewer bigints than that many places.
 _PLACE_BITS = 28
 _LAST_PLACE = (1 << _PLACE_BITS) - 1
+# Characters of scripts that put no blanks between words: Thai, Lao, Burmese,
+# Khmer, kana and Chinese characters.  Each counts as a word.
+_UNSPACED = "[\\u0E00-\\u0EFF\\u1000-\\u109F\\u1780-\\u17FF\\u3040-\\u30FF\\u3400-\\u4DBF\\u4E00-\\u9FFF\\uF900-\\uFAFF\\x{20000}-\\x{3FFFF}]"
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -77,10 +80,17 @@ def _numbers(least: Column) -> Column:
     return F.transform(_starts(least, bits), lambda i: number(F.get(least, i), F.get(least, i + 1)))
 
 
+def _words(text: Column) -> Column:
+    """Words between blanks, and single characters of scripts that have none."""
+    apart = f" |(?<={_UNSPACED})(?=[^ ])|(?<=[^ ])(?={_UNSPACED})"
+    return F.when(text.rlike(_UNSPACED), F.split(text, apart)).otherwise(F.split(text, " "))
+
+
 def signature(text: Column) -> Column:
     """Order-MinHash signature of ``text`` as an array of bigints; null counts as empty.
 
-    Words end at blanks.  A text of fewer words than a k-mer is one k-mer.
+    Words end at blanks; in scripts without blanks every character is a word.
+    A text of fewer words than a k-mer is one k-mer.
     Equal texts have equal signatures.
     """
     def from_words(words: Column) -> Column:
@@ -94,7 +104,7 @@ def signature(text: Column) -> Column:
         every = F.concat(_firsts(items), _bind(again, _numbered_repeats))
         return _bind(_bind(F.sort_array(every), _firsts), _numbers)
 
-    words = F.split(F.coalesce(text.cast("string"), F.lit("")), " ")
+    words = _words(F.coalesce(text.cast("string"), F.lit("")))
     return _bind(F.sort_array(_bind(words, from_words)), from_sorted)
 
 

@@ -65,3 +65,27 @@ def test_selection(spark):
     got = {r.i: r.s for r in df.select("i", om.signature(F.col("text")).alias("s")).collect()}
     for i in want:
         assert len(got[i]) == sizes[i] and set(got[i]) == want[i]
+
+
+def test_texts_without_blanks_keep_their_likeness_after_an_edit(spark):
+    rnd = random.Random(4)
+    chars = lambda first, n: "".join(chr(first + rnd.randrange(400)) for _ in range(n))
+    rows = []
+    for first in (0x4E00, 0x20000):  # made-up runs of Chinese characters
+        text = chars(first, 600)
+        rows.append((text, text[:300] + "x 1" + text[303:], chars(first, 600)))
+    near = spark.createDataFrame(rows, "a string, b string, c string").select(*[
+        om.likeness(om.signature(F.col("a")), om.signature(F.col(c))).alias(c) for c in "bc"]).collect()
+    assert all(r.b > 0.7 and r.c < 0.2 for r in near)
+    words = spark.createDataFrame([("ab \u4e2d\u6587c d\u5b57 ",)], "t string").select(om._words(F.col("t"))).first()[0]
+    assert words == ["ab", "\u4e2d", "\u6587", "c", "d", "\u5b57", ""]
+
+
+def test_likeness_is_the_share_of_equal_numbers(spark):
+    texts = [t or "" for t in _texts()]
+    pairs = [(a, b) for a in texts[:9] for b in texts[:9]]
+    a, b = om.signature(F.col("a")), om.signature(F.col("b"))
+    for r in spark.createDataFrame(pairs, "a string, b string").select(a.alias("a"), b.alias("b"), om.likeness(a, b).alias("near")).collect():
+        one, other = ({x >> 59: x for x in s} for s in (r.a, r.b))
+        every = one.keys() | other.keys()
+        assert r.near == sum(one.get(n) == other.get(n) for n in every) / len(every)
