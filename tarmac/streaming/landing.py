@@ -62,11 +62,18 @@ def landing_folder(spark: SparkSession, folder: str, files_per_batch: int = 16)
             .withColumnRenamed("modificationTime", "modification_time"))
 
 
-def delivered_files(spark: SparkSession, table: str) -> DataFrame:
-    """Stream of the archives in a Parquet table with one row per delivered file."""
+def delivered_files(spark: SparkSession, table: str, files_per_batch: int = 16) -> DataFrame:
+    """Stream of the archives in a Parquet table with one row per delivered file, oldest part of the table first.
+
+    ``files_per_batch`` bounds the table's own files in a micro-batch.
+    """
     folder, name = table.rstrip("/").rsplit("/", 1)
     # The pattern lets the table be one file or a folder of files.
-    return spark.readStream.schema(ARCHIVES_SCHEMA).option("pathGlobFilter", "*.parquet").parquet(f"{folder}/{name}*")
+    return (spark.readStream.schema(ARCHIVES_SCHEMA)
+            .option("pathGlobFilter", "*.parquet")
+            .option("maxFilesPerTrigger", files_per_batch)
+            .option("latestFirst", "false")
+            .parquet(f"{folder}/{name}*"))
 
 
 def start_landing_stream(archives: DataFrame, wh: Warehouse, checkpoint_dir: str,

@@ -57,3 +57,16 @@ def test_delivered_files_reach_the_raw_table(spark, sf001):
     delivered = {r.path for r in spark.read.parquet(table).select("path").collect()}
     taken = {r.path for r in wh.loads().select("path").distinct().collect()}
     assert taken | {r.path for r in rejected_files(wh).where("reason is not null").collect()} == delivered
+
+
+def test_a_growing_table_is_taken_in_bounded_batches(spark, sf001):
+    root = new_run_dir(spark, "stream-test")
+    archives = spark.read.parquet(f"{sf001}/month_archives.parquet")
+    archives.repartition(3).write.parquet(f"{root}/arrivals.parquet")
+    wh = Warehouse(spark, f"{root}/warehouse")
+    query = start_landing_stream(delivered_files(spark, f"{root}/arrivals.parquet", 1), wh, f"{root}/checkpoint")
+    query.awaitTermination()
+    parts = len(spark.read.parquet(f"{root}/arrivals.parquet").inputFiles())
+    assert parts > 1 and query.lastProgress["batchId"] >= parts - 1
+    assert {r.path for r in wh.loads().select("path").distinct().collect()} == {
+        r.path for r in csv_tolerant_scan(spark, sf001).select("path").distinct().collect()}
