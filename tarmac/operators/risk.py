@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.schemas import FLIGHT_IDENTITY
+from tarmac.session import stored_model
 
 # Slots for the hashed schedule features: about 700 values occur.
 SLOTS = 1 << 13
@@ -45,7 +46,7 @@ def delay_risk(flights: DataFrame) -> DataFrame:
         return flown.limit(0).select(*FLIGHT_IDENTITY, "is_delayed", F.lit(0.5).alias("delay_probability"))
     model = LogisticRegression(regParam=PRIOR / seen, standardization=False, maxIter=50).fit(
         _schedule_features(past).select("features", F.col("is_delayed").cast("double").alias("label")))
-    scored = model.transform(_schedule_features(flown.where(F.col("flight_date") >= F.lit(since))))
+    scored = stored_model(flights.sparkSession, model).transform(_schedule_features(flown.where(F.col("flight_date") >= F.lit(since))))
     # One imagined flight of each outcome keeps the result off 0 and 1.
     likely = (vector_to_array("probability")[1] * seen + 1) / (seen + 2)
     return scored.select(*FLIGHT_IDENTITY, "is_delayed", likely.alias("delay_probability"))
