@@ -18,6 +18,7 @@ def raw(spark):
 @pytest.mark.parametrize("work, rows", [
     (lambda raw, n: st.dedup_flights(st.add_delay_flags(st.typed_projection(raw)), crowded_rows=n), 22),
     (lambda raw, n: st.duplicate_profile(raw, n), 3),
+    (lambda raw, n: st.corrected_reports(raw, n), 5),
 ])
 def test_common_identities_give_the_same_rows(raw, work, rows):
     expected = bag(work(raw, 1000).collect())
