@@ -4,6 +4,7 @@ import pytest
 
 from tarmac import queries
 from tarmac.operators import staging as st
+from tarmac.plans import refresh as rf
 from tests.helpers import bag, flight, raw_frame
 
 
@@ -41,3 +42,10 @@ def test_flights_are_shuffled_unsorted(spark, sf001):
     plan = staged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("FileScan") == 1
     assert "Sort [" not in plan[plan.index("Exchange hashpartitioning"):plan.index("FileScan")]
+
+
+def test_stored_mart_is_computed_once(spark, sf001, monkeypatch):
+    sources, write = [], rf.mart_table_write
+    monkeypatch.setattr(rf, "mart_table_write", lambda wh, name, mart: sources.append(mart.inputFiles()) or write(wh, name, mart))
+    assert queries.mart_table_write(spark, sf001).count() > 0
+    assert len(sources) == 2 and not any("ontime_rows" in file for files in sources for file in files)
