@@ -52,8 +52,8 @@ def survivors_then_and_now(raw: DataFrame) -> DataFrame:
 
     Both are structs, ``now`` and ``then``, with the columns that order the
     reports and the flags ``is_cancelled`` and ``is_delayed``; ``then`` is null
-    for a flight first reported later.  Both come from one aggregate, which
-    begins before the shuffle, so a hot identity sends one row per task.
+    for a flight first reported later.  Both come from one aggregate.  For a
+    very hot identity it begins before the shuffle, which then gets one row per task.
     """
     flown = F.year("FlightDate") * 12 + F.month("FlightDate")
     in_time = F.coalesce(F.col("year") * 12 + F.col("month") <= flown, F.lit(False))
@@ -62,7 +62,8 @@ def survivors_then_and_now(raw: DataFrame) -> DataFrame:
     # Nulls come last in staging's order, but first in a struct's.
     ordered = [x for c in others for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
     report = F.struct(*ordered, delayed_flag("dep_delay_min").alias("is_delayed"))
-    return typed.groupBy(*FLIGHT_IDENTITY).agg(F.min(report).alias("now"), F.min(F.when(F.col("in_time"), report)).alias("then"))
+    return st.per_identity(typed, lambda rows: rows.groupBy(*FLIGHT_IDENTITY).agg(
+        F.min(report).alias("now"), F.min(F.when(F.col("in_time"), report)).alias("then")))
 
 
 def mart_restatements(raw: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
