@@ -5,6 +5,7 @@ import pytest
 from tarmac import queries
 from tarmac.operators import staging as st
 from tarmac.plans import refresh as rf
+from tarmac.sources.tables import read_raw
 from tests.helpers import bag, flight, raw_frame
 
 
@@ -44,6 +45,22 @@ def test_flights_are_shuffled_unsorted(spark, sf001):
     assert "Sort [" not in plan[plan.index("Exchange hashpartitioning"):plan.index("FileScan")]
 
 
+def test_larger_tables_are_sorted_in_more_tasks(raw, monkeypatch):
+    expected = bag(st.staged_flights(raw).collect())
+    monkeypatch.setattr(st, "TASK_ROWS", 4)
+    staged = st.staged_flights(raw)
+    assert staged.rdd.getNumPartitions() == 23  # 91 reports
+    assert bag(staged.collect()) == expected
+
+
+def test_delay_flags_are_derived_after_the_shuffle(raw):
+    raw.createOrReplaceTempView("reports_without_flags")
+    for staged in (st.staged_flights(raw), raw.sparkSession.sql(st.staging_sql("reports_without_flags"))):
+        plan = staged._jdf.queryExecution().optimizedPlan()
+        above, below = plan.toString().split("Window [", 1)
+        assert "_copy" in above and "CASE WHEN" not in below.split("Window [")[0]
+
+
 def test_stored_mart_is_computed_once(spark, sf001, monkeypatch):
     sources, write = [], rf.mart_table_write
     monkeypatch.setattr(rf, "mart_table_write", lambda wh, name, mart: sources.append(mart.inputFiles()) or write(wh, name, mart))
