@@ -5,6 +5,7 @@ import pytest
 from tarmac import queries
 from tarmac.operators import staging as st
 from tarmac.plans import refresh as rf
+from tarmac.plans.warehouse import Warehouse
 from tarmac.sources.tables import read_raw
 from tests.helpers import bag, flight, raw_frame
 
@@ -53,6 +54,15 @@ def test_larger_tables_are_sorted_in_more_tasks(raw, monkeypatch):
     assert bag(staged.collect()) == expected
 
 
+def test_view_of_a_larger_table_is_sorted_in_more_tasks(spark, raw, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.create_raw(raw)
+    monkeypatch.setattr(st, "TASK_ROWS", 4)
+    view = rf.staging_view(wh, "view_of_many_tasks")
+    assert "REPARTITION_BY_NUM" in view._jdf.queryExecution().executedPlan().toString()
+    assert bag(view.collect()) == bag(st.staged_flights(raw).collect())
+
+
 def test_delay_flags_are_derived_after_the_shuffle(raw):
     raw.createOrReplaceTempView("reports_without_flags")
     for staged in (st.staged_flights(raw), raw.sparkSession.sql(st.staging_sql("reports_without_flags"))):
