@@ -6,7 +6,7 @@ from tarmac import queries
 from tarmac.operators import staging as st
 from tarmac.plans import refresh as rf
 from tarmac.plans.warehouse import Warehouse
-from tarmac.sources.tables import read_raw
+from tarmac.sources.tables import read_airports, read_carriers, read_raw
 from tests.helpers import bag, flight, raw_frame
 
 
@@ -63,6 +63,18 @@ def test_view_of_a_larger_table_is_sorted_in_more_tasks(spark, raw, tmp_path, mo
     assert bag(view.collect()) == bag(st.staged_flights(raw).collect())
 
 
+@pytest.mark.parametrize("listed, shuffled", [(200, 72), (0, 72)])
+def test_marts_shuffle_repeated_flights_only(spark, sf001, raw, tmp_path, monkeypatch, listed, shuffled):
+    rows, dedup = [], st.dedup_flights
+    expected = bag(st.staged_flights(raw).collect())
+    monkeypatch.setattr(st, "SLOT_REPEATED", listed)
+    monkeypatch.setattr(st, "dedup_flights", lambda typed, **options: rows.append(typed.count()) or dedup(typed, **options))
+    marts = rf.build_marts(Warehouse(spark, str(tmp_path)), raw, read_carriers(spark, sf001), read_airports(spark, sf001))
+    assert marts["airline_performance"].agg({"total_flights": "sum"}).first()[0] == expected.total()
+    assert rows == [shuffled]  # of 91 reports
+    assert bag(st.staged_apart(raw, st.repeated_identities(raw)).collect()) == expected
+
+
 def test_delay_flags_are_derived_after_the_shuffle(raw):
     raw.createOrReplaceTempView("reports_without_flags")
     for staged in (st.staged_flights(raw), raw.sparkSession.sql(st.staging_sql("reports_without_flags"))):
