@@ -75,6 +75,17 @@ def test_marts_shuffle_repeated_flights_only(spark, sf001, raw, tmp_path, monkey
     assert bag(st.staged_apart(raw, st.repeated_identities(raw)).collect()) == expected
 
 
+def check_shuffled_reports(spark, sf001, monkeypatch, query):
+    rows, dedup = [], st.dedup_flights
+    monkeypatch.setattr(st, "dedup_flights", lambda typed, **options: rows.append(typed.count()) or dedup(typed, **options))
+    query(spark, sf001)
+    assert len(rows) == 1 and rows[0] < read_raw(spark, sf001).count() / 5
+
+
+def test_routes_shuffle_repeated_flights_only(spark, sf001, monkeypatch):
+    check_shuffled_reports(spark, sf001, monkeypatch, queries.route_performance)
+
+
 def test_delay_flags_are_derived_after_the_shuffle(raw):
     raw.createOrReplaceTempView("reports_without_flags")
     for staged in (st.staged_flights(raw), raw.sparkSession.sql(st.staging_sql("reports_without_flags"))):
