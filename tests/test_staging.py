@@ -90,6 +90,10 @@ def test_delay_risk_shuffles_repeated_flights_only(spark, sf001, monkeypatch):
     check_shuffled_reports(spark, sf001, monkeypatch, queries.delay_risk)
 
 
+def test_report_pages_shuffle_repeated_flights_only(spark, sf001, monkeypatch):
+    check_shuffled_reports(spark, sf001, monkeypatch, queries.dashboard_publish)
+
+
 def test_delay_flags_are_derived_after_the_shuffle(raw):
     raw.createOrReplaceTempView("reports_without_flags")
     for staged in (st.staged_flights(raw), raw.sparkSession.sql(st.staging_sql("reports_without_flags"))):
